@@ -1,0 +1,34 @@
+"""Spark session helpers.
+
+``build_session`` is what a scheduled job uses: AQE on (runtime coalescing, skew-join
+splitting and size-checked broadcast), UTC session time, no web UI.  ``checkpoint_dir``
+reads the shared folder the cluster names in ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "tradelens"):
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    builder = (
+        builder.config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+    )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, or None when the session names none."""
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if value:
+        return value
+    return spark.sparkContext.getCheckpointDir() or None
