@@ -21,10 +21,18 @@ FACT_GAIN_COLUMNS = (
 )
 
 
-def gain_sales(ledger: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Ledger rows costed by the gain jobs: from the gain start date, self-transfers left out."""
-    self_transfer = F.coalesce(F.col("sender_id") == F.col("receiver_id"), F.lit(False))
-    return ledger.where((F.col("delivery_date") >= F.lit(settings.gain_from)) & ~self_transfer)
+def gain_sales(ledger: DataFrame, settings: Settings = DEFAULT, exclude_self: bool = True, from_date: bool = True) -> DataFrame:
+    """Ledger rows costed by the gain jobs: from the gain start date, self-transfers left out.
+
+    The published gain table leaves out self-transfers (sender equals receiver); the
+    branch reports can keep them.
+    """
+    rows = ledger
+    if from_date:
+        rows = rows.where(F.col("delivery_date") >= F.lit(settings.gain_from))
+    if exclude_self:
+        rows = rows.where(~F.coalesce(F.col("sender_id") == F.col("receiver_id"), F.lit(False)))
+    return rows
 
 
 def direct_gain(sales: DataFrame, links: DataFrame, landed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -241,3 +249,34 @@ def shortage_analysis(classified: DataFrame, landed: DataFrame, purchase_lines:
         ddiv(F.col("shortage_tons"), F.col("purchased_tons")).alias("share"),
         (F.col("shortage_tons").cast("double") * F.col("_mean_cif")).alias("value_usd"),
     )
+
+
+def gross_profit(gain: DataFrame, rates: DataFrame) -> DataFrame:
+    """Costed sales minus their cost per customer and year, in NIS, with margin and change.
+
+    Revenue and cost come from the gain table (so only costed sales count), converted to
+    NIS at the filled USD rate of the delivery date.  margin = profit / |sales|; change is
+    the profit against the customer's previous year.
+    """
+    from tradelens.operators.rates import with_rates
+
+    g = with_rates(gain, rates, "delivery_date", "_gp")
+    usd = F.col("_gp_usd")
+    g = g.withColumn("_sales", F.col("revenue_usd") * usd).withColumn(
+        "_cost", (F.col("revenue_usd") - F.coalesce(F.col("gain_total"), F.lit(0))) * usd
+    )
+    y = g.groupBy("customer_id", F.year("delivery_date").alias("year")).agg(
+        F.sum("_sales").alias("sales_nis"), F.sum("_cost").alias("cost_nis")
+    )
+    y = y.withColumn("profit_nis", F.col("sales_nis") - F.col("cost_nis"))
+    prev = y.select("customer_id", (F.col("year") + 1).alias("year"), F.col("profit_nis").alias("_prior"))
+    y = y.join(prev, ["customer_id", "year"], "left")
+    return y.select(
+        "customer_id",
+        F.col("year").cast("int"),
+        F.col("sales_nis").cast("decimal(18,4)"),
+        F.col("cost_nis").cast("decimal(18,4)"),
+        F.col("profit_nis").cast("decimal(18,4)"),
+        ddiv(F.col("profit_nis"), F.abs(F.col("sales_nis"))).alias("margin"),
+        (F.col("profit_nis") - F.col("_prior")).cast("decimal(18,4)").alias("change_nis"),
+    )

@@ -255,10 +255,14 @@ def purchase_valuation(flat_basis: DataFrame) -> DataFrame:
     return flat_basis.withColumn("value", value.cast("decimal(18,4)"))
 
 
-def fact_purchase_orders(valued: DataFrame, rates: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Import lines with effective tons, open, future and late flags, flat/basis split and values."""
+def fact_purchase_orders(valued: DataFrame, rates: DataFrame, settings: Settings = DEFAULT, keep_all: bool = False) -> DataFrame:
+    """Import lines with effective tons, open, future and late flags, flat/basis split and values.
+
+    Lines with no original tons are dropped unless ``keep_all`` (the open book counts
+    their balance).
+    """
     as_of = F.lit(settings.as_of)
-    p = valued.where(F.col("original_tons") != 0)
+    p = valued if keep_all else valued.where(F.col("original_tons") != 0)
     tons = F.coalesce(
         F.when(F.col("received_tons") > 0, F.col("received_tons")),
         F.when(F.col("original_tons").isNotNull() & (F.col("original_tons") != 0), F.col("original_tons")),
