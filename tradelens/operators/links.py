@@ -77,10 +77,12 @@ def link_sales_to_purchases(deliveries: DataFrame, settings: Settings = DEFAULT)
     return sales.join(sources, "source_id").select("delivery_id", "purchase_id").distinct()
 
 
-def match_swaps(deliveries: DataFrame, months: int = 3, settings: Settings = DEFAULT) -> DataFrame:
+def match_swaps(deliveries: DataFrame, months: int = 3, settings: Settings = DEFAULT, lender: str = "sender_id") -> DataFrame:
     """Match each swap to the latest purchase of its item delivered to the lender 0..months earlier.
 
-    A swap is a price-0 delivery with a swap action; the lender is its receiver.  Purchases
+    A swap is a price-0 delivery with a swap action.  The lender is the party the swapped
+    goods leave from (the swap's sender): the warehouse that received the purchase and
+    lends part of it out.  ``lender="receiver_id"`` matches on the swap's receiver instead.  Purchases
     are reduced to their latest (delivery_date, delivery_id) per item, receiver and month;
     each swap is expanded to its ``months + 1`` candidate months and joined on
     (item, receiver, month), so the join emits at most ``months + 1`` rows per swap.
@@ -88,7 +90,7 @@ def match_swaps(deliveries: DataFrame, months: int = 3, settings: Settings = DEF
     swaps = deliveries.where((F.col("price") == 0) & F.col("action_code").isin(*settings.swap_actions)).select(
         F.col("delivery_id").alias("swap_delivery_id"),
         "item_id",
-        F.col("receiver_id").alias("lender_id"),
+        F.col(lender).alias("lender_id"),
         month_index("delivery_date").alias("swap_month"),
     )
     purchases = (

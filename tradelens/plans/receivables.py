@@ -257,7 +257,9 @@ def customer_days(invoices: DataFrame, applied: DataFrame, settings: Settings =
     """Amount-weighted days from invoice to payment over invoices of the last 180 days."""
     as_of = F.lit(settings.as_of)
     recent = invoices.where((F.col("issue_date") > F.date_sub(as_of, 180)) & (F.col("issue_date") <= as_of))
-    paid = applied.where(F.col("applied") > 0).join(recent.select("invoice_id", "issue_date", "customer_id"), "invoice_id")
+    paid = applied.where(F.col("applied") > 0).select("invoice_id", "applied", "due_date").join(
+        recent.select("invoice_id", "issue_date", "customer_id"), "invoice_id"
+    )
     paid_parts = paid.select(
         F.col("customer_id"),
         F.col("applied").cast("double").alias("w"),
