@@ -46,6 +46,13 @@ KEYS = {
     "period_to_date": ["customer_id"],
     "month_strip": ["customer_id"],
     "price_contribution": ["customer_id"],
+    "fact_sales": ["source", "line_id", "delivery_id"],
+    "sales_kpis": ["customer_id", "month"],
+    "warehouse_fees": ["customer_id", "year"],
+    "warehouse_sales": ["delivery_id"],
+    "direct_gain": ["delivery_id", "purchase_id", "revenue_usd"],
+    "warehouse_gain": ["delivery_id"],
+    "gain_summary": ["purchase_id"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
