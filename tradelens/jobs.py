@@ -69,11 +69,20 @@ class Mart:
     @cached_property
     def ledger(self) -> DataFrame:
         r = self.raw
-        return S.sales_ledger(r.invoice_lines, r.deliveries, r.trade_orders, r.parties, self.rates, self.settings)
+        return S.sales_ledger(
+            r.invoice_lines, r.deliveries, r.trade_orders, r.parties, self.rates, self.settings, waiting=self.waiting
+        )
 
     @cached_property
     def waiting(self) -> DataFrame:
-        return L.uninvoiced_deliveries(self.raw.deliveries, self.raw.invoice_lines)
+        candidates = self.raw.filtered("deliveries", F.col("status").isin(0, 1) & (F.col("purchase_type_code") == 0))
+        return L.uninvoiced_deliveries(candidates, self.raw.invoice_lines)
+
+    @cached_property
+    def swap_deliveries(self) -> DataFrame:
+        """Swap and purchase deliveries: all the swap matcher and swap costing read."""
+        s = self.settings
+        return self.raw.filtered("deliveries", F.col("action_code").isin(*s.swap_actions, *s.purchase_actions))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -102,7 +111,7 @@ class Mart:
 
     @cached_property
     def swaps(self) -> DataFrame:
-        return PU.swap_costs(self.raw.deliveries, self.cost_lines, self.landed, self.settings)
+        return PU.swap_costs(self.swap_deliveries, self.cost_lines, self.landed, self.settings)
 
     @cached_property
     def expenses(self) -> DataFrame:
@@ -234,7 +243,7 @@ def link_sales_to_purchases(spark: SparkSession, base: str, settings: Settings |
 def match_swaps(spark: SparkSession, base: str, settings: Settings | None = None, months: int = 3) -> DataFrame:
     """Each swap matched to the latest purchase of its item delivered to the lender."""
     m = _mart(spark, base, settings)
-    return L.match_swaps(m.raw.deliveries, months, m.settings)
+    return L.match_swaps(m.swap_deliveries, months, m.settings)
 
 
 def tag_charges(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
@@ -383,7 +392,7 @@ def fact_inventory(spark: SparkSession, base: str, settings: Settings | None = N
 def fact_inventory_activity(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Stock movement legs of deliveries."""
     m = _mart(spark, base, settings)
-    return INV.fact_inventory_activity(m.raw.deliveries, m.rates, m.settings)
+    return INV.fact_inventory_activity(m.raw.filtered("deliveries", F.col("status") != 9), m.rates, m.settings)
 
 
 def fact_forward_prices(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:

@@ -21,20 +21,17 @@ RECEIVABLE_COLUMNS = (
 )
 
 
-def as_of_rate(rates: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """The filled rates on as_of (the latest rate date not after it): a one-row table."""
-    w = Window.orderBy(F.col("rate_date").desc())
-    return (
-        rates.where(F.col("rate_date") <= F.lit(settings.as_of))
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(F.lit(1).alias("_one"), F.col("usd_rate").alias("_a_usd"), F.col("eur_rate").alias("_a_eur"))
-    )
+def as_of_rates(rates: DataFrame, settings: Settings = DEFAULT):
+    """The filled USD and EUR rates on as_of (the latest rate date not after it), as scalar subqueries."""
+    upto = rates.where(F.col("rate_date") <= F.lit(settings.as_of))
+    usd = upto.agg(F.max_by("usd_rate", "rate_date")).scalar()
+    eur = upto.agg(F.max_by("eur_rate", "rate_date")).scalar()
+    return usd, eur
 
 
 def credit_commitments(latest_orders: DataFrame, waiting: DataFrame, rates: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Stage 1 open orders and stage 2 priced uninvoiced deliveries, in NIS at the as-of rate."""
-    one = as_of_rate(rates, settings)
+    usd, eur = as_of_rates(rates, settings)
     s1 = latest_orders.where(F.col("status").isin(1, 2)).select(
         F.lit(1).alias("stage"),
         F.col("order_id").alias("doc_id"),
@@ -51,9 +48,9 @@ def credit_commitments(latest_orders: DataFrame, waiting: DataFrame, rates: Data
         (F.col("tons") * F.col("price")).alias("value"),
         "currency",
     )
-    # The as-of rate is a single row, attached by a broadcast join on a constant key.
-    rows = s1.unionByName(s2).withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one", "left")
-    exposure = to_nis(F.col("value"), currency_kind(F.col("currency")), F.col("_a_usd"), F.col("_a_eur"))
+    # The as-of rate is one value, planned as a scalar subquery (no join).
+    rows = s1.unionByName(s2)
+    exposure = to_nis(F.col("value"), currency_kind(F.col("currency")), usd, eur)
     return rows.select(
         F.col("stage").cast("int"),
         "doc_id",

@@ -73,8 +73,12 @@ def sales_ledger(
     parties: DataFrame,
     rates: DataFrame,
     settings: Settings = DEFAULT,
+    waiting: DataFrame | None = None,
 ) -> DataFrame:
-    """The sales ledger with the working columns later jobs need (units, sender, action, price)."""
+    """The sales ledger with the working columns later jobs need (units, sender, action, price).
+
+    ``waiting`` may pass the uninvoiced deliveries already computed.
+    """
     dcols = deliveries.select(
         "delivery_id",
         F.col("item_id").alias("d_item_id"),
@@ -128,7 +132,9 @@ def sales_ledger(
     )
 
     order_dates = trade_orders.groupBy("order_id").agg(F.min("order_date").alias("_o_date"))
-    waiting = uninvoiced_deliveries(deliveries, invoice_lines).where(F.col("action_code").isin(*settings.sales_actions))
+    if waiting is None:
+        waiting = uninvoiced_deliveries(deliveries, invoice_lines)
+    waiting = waiting.where(F.col("action_code").isin(*settings.sales_actions))
     waiting = classify_deliveries(waiting, parties)
     waiting = waiting.withColumn("_first_order", F.array_min("order_ids")).join(
         order_dates, F.col("_first_order") == F.col("order_id"), "left"

@@ -9,7 +9,7 @@ expressions over the scan's columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
@@ -123,9 +123,16 @@ def shape(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_raw(spark: SparkSession, base: str, name: str, dedup: bool = True) -> DataFrame:
-    """Read one raw table from ``base/name.parquet`` under its declared schema."""
+def read_raw(spark: SparkSession, base: str, name: str, dedup: bool = True, where: Column | None = None) -> DataFrame:
+    """Read one raw table from ``base/name.parquet`` under its declared schema.
+
+    ``where`` filters rows before repeated rows are removed.  Repeats are exact copies, so
+    filtering first keeps the same rows, and it lets the predicate reach the Parquet scan
+    (a filter on a non-key column cannot move below a keyed de-duplication).
+    """
     df = conform(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
+    if where is not None:
+        df = df.where(where)
     if not dedup:
         return df
     rule = DEDUP.get(name)
@@ -149,6 +156,10 @@ class RawTables:
             self._cache[name] = read_raw(self.spark, self.base, name)
         return self._cache[name]
 
+    def filtered(self, name: str, where: Column) -> DataFrame:
+        """The table's rows matching ``where`` (applied before repeats are removed)."""
+        return read_raw(self.spark, self.base, name, where=where)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self[name]
