@@ -53,6 +53,7 @@ KEYS = {
     "direct_gain": ["delivery_id", "purchase_id", "revenue_usd"],
     "warehouse_gain": ["delivery_id"],
     "gain_summary": ["purchase_id"],
+    "debt_history": ["month_end", "customer_id"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]

@@ -221,33 +221,46 @@ def credit_headroom(receivables: DataFrame, customers: DataFrame) -> DataFrame:
 def debt_history(invoices: DataFrame, applied: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Debt outstanding at each month end per customer, never below 0 per invoice.
 
-    Each invoice is expanded only over the month ends it can be open (from its issue
-    month to its last payment, or to as_of when never fully paid); payments enter as
-    negative deltas and a running sum per invoice gives its balance.
+    Built from events, so its size follows invoices and payments, not invoices times the
+    months they stay open.  Per invoice, the balance (amount minus receipts due so far,
+    floored at 0) is taken at its issue month and at each month with a receipt; its
+    change at each such month is summed per customer and month; a running sum over each
+    customer's month grid (at most the calendar's months) gives the debt.  Grouping by
+    customer and month before the running sum bounds every window, however many invoices
+    one customer holds.
     """
-    first_end = F.lit(settings.calendar_start).cast("date")
+    first_end = F.last_day(F.lit(settings.calendar_start))
     last_end = F.last_day(F.lit(settings.as_of))
-    pays = applied.where(F.col("applied") > 0).select(
-        "invoice_id", F.last_day("due_date").alias("month_end"), (-F.col("applied")).alias("delta")
+    inv = invoices.where(F.col("issue_date") <= F.lit(settings.as_of)).select(
+        "invoice_id", "customer_id", "amount", F.greatest(F.last_day("issue_date"), first_end).alias("_issue_end")
     )
-    pay_tot = pays.groupBy("invoice_id").agg(F.sum(-F.col("delta")).alias("_paid"), F.max("month_end").alias("_last_pay"))
-    inv = invoices.where(F.col("issue_date") <= F.lit(settings.as_of)).join(pay_tot, "invoice_id", "left")
-    start = F.greatest(F.last_day("issue_date"), F.last_day(first_end))
-    end = F.when(F.coalesce(F.col("_paid"), F.lit(0)) >= F.col("amount"), F.least(F.greatest(F.col("_last_pay"), start), last_end)).otherwise(last_end)
-    months = inv.select(
-        "invoice_id",
-        "customer_id",
-        "amount",
-        F.explode(F.sequence(F.add_months(F.trunc(start, "month"), 0), F.trunc(end, "month"), F.expr("interval 1 month"))).alias("_m"),
-    ).select("invoice_id", "customer_id", "amount", F.last_day("_m").alias("month_end"), F.lit(0).cast("decimal(18,4)").alias("delta"))
-    inv_attr = inv.select("invoice_id", "customer_id", "amount")
-    ev = pays.join(inv_attr, "invoice_id").select("invoice_id", "customer_id", "amount", "month_end", "delta")
-    allrows = months.unionByName(ev).groupBy("invoice_id", "customer_id", "amount", "month_end").agg(F.sum("delta").alias("delta"))
-    w = Window.partitionBy("invoice_id").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
-    bal = allrows.withColumn("balance", F.greatest(F.col("amount") + F.sum("delta").over(w), F.lit(0)))
-    bal = bal.where((F.col("month_end") >= F.last_day(first_end)) & (F.col("month_end") <= last_end))
-    out = bal.groupBy("month_end", "customer_id").agg(F.sum("balance").alias("debt")).where(F.col("debt") != 0)
-    return out.select("month_end", "customer_id", F.col("debt").cast("decimal(18,4)"))
+    issue = inv.select("invoice_id", F.col("_issue_end").alias("month_end"), F.lit(0).cast("decimal(18,4)").alias("delta"))
+    pays = (
+        applied.where(F.col("applied") > 0)
+        .join(inv.select("invoice_id", "_issue_end"), "invoice_id")
+        .select(
+            "invoice_id",
+            F.greatest(F.last_day("due_date"), F.col("_issue_end")).alias("month_end"),
+            (-F.col("applied")).cast("decimal(18,4)").alias("delta"),
+        )
+        .where(F.col("month_end") <= last_end)
+    )
+    events = issue.unionByName(pays).groupBy("invoice_id", "month_end").agg(F.sum("delta").alias("delta"))
+    events = events.join(inv.select("invoice_id", "customer_id", "amount"), "invoice_id")
+    w = Window.partitionBy("invoice_id").orderBy("month_end")
+    bal = F.greatest(F.col("amount") + F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    events = events.withColumn("_bal", bal)
+    events = events.withColumn("_change", F.col("_bal") - F.coalesce(F.lag("_bal").over(w), F.lit(0)))
+    changes = events.groupBy("customer_id", "month_end").agg(F.sum("_change").alias("_change"))
+    firsts = changes.groupBy("customer_id").agg(F.min("month_end").alias("_first"))
+    months = F.sequence(F.trunc("_first", "month"), F.trunc(last_end, "month"), F.expr("interval 1 month"))
+    grid = firsts.select("customer_id", F.explode(months).alias("_m")).select(
+        "customer_id", F.last_day("_m").alias("month_end")
+    )
+    g = grid.join(changes, ["customer_id", "month_end"], "left")
+    run = Window.partitionBy("customer_id").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    g = g.withColumn("debt", F.sum(F.coalesce(F.col("_change"), F.lit(0))).over(run))
+    return g.where(F.col("debt") != 0).select("month_end", "customer_id", F.col("debt").cast("decimal(18,4)"))
 
 
 def customer_days(invoices: DataFrame, applied: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
