@@ -54,6 +54,11 @@ KEYS = {
     "warehouse_gain": ["delivery_id"],
     "gain_summary": ["purchase_id"],
     "debt_history": ["month_end", "customer_id"],
+    "credit_commitments": ["stage", "doc_id", "exposure_nis"],
+    "invoice_settlement": ["stage", "doc_id", "line_no"],
+    "fact_receivables": ["stage", "doc_id", "line_no"],
+    "debt_aging": ["customer_id", "stage", "bucket"],
+    "expected_cash_flow": ["day"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
