@@ -59,6 +59,12 @@ KEYS = {
     "fact_receivables": ["stage", "doc_id", "line_no"],
     "debt_aging": ["customer_id", "stage", "bucket"],
     "expected_cash_flow": ["day"],
+    "fact_purchase_orders": ["purchase_id", "line_id"],
+    "purchase_kpis": ["supplier_id", "month"],
+    "fact_purchase_income": ["doc_id", "line_id"],
+    "dim_items": ["item_id"],
+    "dim_purchase_orders": ["purchase_id"],
+    "bridge_delivery_purchase": ["delivery_id"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
