@@ -14,14 +14,47 @@ RAW_TABLES = (
 )
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def connect(folder: str):
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    rel = con.sql(sql)
+    return con
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = connect(folder).sql(sql)
     return rel.columns, rel.fetchall()
 
 
+def assert_same_large(spark_df, folder: str, sql: str, scratch: str, digits: int = 2):
+    """Large results: Spark's rows written to Parquet and compared in DuckDB, both ways.
+
+    Numbers are compared rounded to ``digits`` places, every other value exactly.
+    """
+    con = connect(folder)
+    expected = con.sql(sql)
+    columns = expected.columns
+    types = dict(zip(columns, [str(t) for t in expected.types]))
+    spark_df.select(*columns).write.mode("overwrite").parquet(f"{scratch}/spark_result")
+    con.execute(f"CREATE VIEW expected AS {sql}")
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{scratch}/spark_result/*.parquet')")
+
+    def cols():
+        out = []
+        for c in columns:
+            t = types[c].upper()
+            numeric = t.startswith(("DECIMAL", "DOUBLE", "FLOAT", "REAL"))
+            out.append(f"round({c}::DOUBLE, {digits})" if numeric else c)
+        return ", ".join(out)
+
+    n_exp = con.sql("SELECT count(*) FROM expected").fetchall()[0][0]
+    n_got = con.sql("SELECT count(*) FROM got").fetchall()[0][0]
+    assert n_got == n_exp, f"row count {n_got} != expected {n_exp}"
+    missing = con.sql(f"SELECT count(*) FROM (SELECT {cols()} FROM expected EXCEPT ALL SELECT {cols()} FROM got)").fetchall()[0][0]
+    extra = con.sql(f"SELECT count(*) FROM (SELECT {cols()} FROM got EXCEPT ALL SELECT {cols()} FROM expected)").fetchall()[0][0]
+    assert missing == 0 and extra == 0, f"{missing} expected rows missing, {extra} unexpected rows"
+
+
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import assert_same_rows, duckdb_rows
+import tempfile
+
+from tests.compare import assert_same_large, assert_same_rows, duckdb_rows
 from tradelens import jobs
 from tradelens.plans.oracle import oracle_queries
 
@@ -65,16 +67,28 @@ KEYS = {
     "dim_items": ["item_id"],
     "dim_purchase_orders": ["purchase_id"],
     "bridge_delivery_purchase": ["delivery_id"],
+    "fact_forward_prices": ["item_id", "quote_date", "delivery_date"],
+    "market_price": ["item_id", "delivery_month"],
+    "fact_targets": ["target_year", "customer_id", "item_id", "day"],
+    "demand_rate": ["item_id"],
+    "open_book": ["item_id", "month"],
+    "stock_on_hand": ["item_id"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
 
+# Results too large to compare row by row in Python; compared inside DuckDB instead.
+LARGE = {"fact_forward_prices", "unpivot_quotes", "fact_targets"}
+
 
 @pytest.mark.parametrize("extract", EXTRACTS)
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_matches_duckdb(spark, data_dir, extract, name):
     folder = f"{data_dir}/{extract}"
-    columns, expected = duckdb_rows(folder, oracle_queries()[name])
     result = getattr(jobs, name)(spark, folder)
+    if name in LARGE:
+        assert_same_large(result, folder, oracle_queries()[name], tempfile.mkdtemp(prefix="cmp-", dir="/tmp"))
+        return
+    columns, expected = duckdb_rows(folder, oracle_queries()[name])
     assert set(result.columns) >= set(columns), f"missing columns {set(columns) - set(result.columns)}"
     assert_same_rows(result, columns, expected, tol=1e-4, key=KEYS.get(name))
