@@ -73,6 +73,15 @@ KEYS = {
     "demand_rate": ["item_id"],
     "open_book": ["item_id", "month"],
     "stock_on_hand": ["item_id"],
+    "customer_favourites": ["customer_id"],
+    "top_customers": ["group_name", "rank"],
+    "new_customers": ["customer_id"],
+    "prior_period_change": ["customer_id"],
+    "multi_year_compare": ["customer_id"],
+    "trailing_baselines": ["day"],
+    "target_attainment": ["customer_id", "item_id"],
+    "rank_customers": ["parent_id"],
+    "hierarchy_totals": ["level", "organisation", "parent_id", "article"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]

@@ -31,7 +31,7 @@ from tradelens.plans import purchases as PU
 from tradelens.plans import receivables as RC
 from tradelens.plans import sales as S
 from tradelens.plans import targets as T
-from tradelens.sources.mart import mart_folder, publish, stamp_column
+from tradelens.sources.mart import mart_folder, materialize, publish, stamp_column
 from tradelens.sources.raw import RawTables, shape
 
 
@@ -47,7 +47,8 @@ class Mart:
     # Reference data and orders -------------------------------------------------------
     @cached_property
     def rates(self) -> DataFrame:
-        return R.fill_fx_rates(self.raw.fx_rates)
+        # One row per calendar day, read by most queries several times: computed once.
+        return materialize(R.fill_fx_rates(self.raw.fx_rates))
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -73,6 +74,11 @@ class Mart:
             r.invoice_lines, r.deliveries, r.trade_orders, r.parties, self.rates, self.settings, waiting=self.waiting
         )
 
+    @cached_property
+    def shared_ledger(self) -> DataFrame:
+        """The ledger computed once, for queries whose branches each read it."""
+        return materialize(self.ledger)
+
     @cached_property
     def waiting(self) -> DataFrame:
         candidates = self.raw.filtered("deliveries", F.col("status").isin(0, 1) & (F.col("purchase_type_code") == 0))
@@ -122,17 +128,18 @@ class Mart:
     def month_prices(self) -> DataFrame:
         return G.warehouse_month_price(self.raw.stock_snapshots)
 
-    def direct(self, exclude_self: bool) -> DataFrame:
-        sales = G.gain_sales(self.ledger, self.settings, exclude_self=exclude_self)
+    def direct(self, exclude_self: bool, ledger: DataFrame | None = None) -> DataFrame:
+        sales = G.gain_sales(self.ledger if ledger is None else ledger, self.settings, exclude_self=exclude_self)
         return G.direct_gain(sales, self.links, self.landed, self.settings)
 
-    def warehouse(self, exclude_self: bool) -> DataFrame:
-        sales = S.warehouse_sales(G.gain_sales(self.ledger, self.settings, exclude_self=exclude_self, from_date=False))
-        return G.warehouse_gain(sales, self.month_prices, self.raw.products, self.settings)
+    def warehouse(self, exclude_self: bool, ledger: DataFrame | None = None) -> DataFrame:
+        rows = G.gain_sales(self.ledger if ledger is None else ledger, self.settings, exclude_self=exclude_self, from_date=False)
+        return G.warehouse_gain(S.warehouse_sales(rows), self.month_prices, self.raw.products, self.settings)
 
     @cached_property
     def gain(self) -> DataFrame:
-        return G.fact_gain(self.direct(True), self.warehouse(True), self.settings)
+        ledger = self.shared_ledger
+        return G.fact_gain(self.direct(True, ledger), self.warehouse(True, ledger), self.settings)
 
     # Stock and position -------------------------------------------------------------
     @cached_property
@@ -161,7 +168,7 @@ class Mart:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return RC.invoice_totals(self.ledger, self.raw.invoice_lines)
+        return RC.invoice_totals(self.shared_ledger, self.raw.invoice_lines)
 
     @cached_property
     def settlement(self) -> DataFrame:
