@@ -82,6 +82,15 @@ KEYS = {
     "target_attainment": ["customer_id", "item_id"],
     "rank_customers": ["parent_id"],
     "hierarchy_totals": ["level", "organisation", "parent_id", "article"],
+    "swap_costs": ["month", "sender_id", "receiver_id", "item_id", "purchase_id"],
+    "fact_purchase_expenses": ["part", "doc_id", "line_id", "purchase_id", "item_id", "value_date"],
+    "expense_breakdown": ["purchase_id", "pnl_class"],
+    "fact_gain": ["branch", "delivery_id", "purchase_id", "revenue_usd"],
+    "customer_price_gap": ["customer_id", "item_id"],
+    "credit_headroom": ["customer_id"],
+    "customer_days": ["customer_id"],
+    "terms_breach": ["customer_id"],
+    "agent_bands": ["band"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
