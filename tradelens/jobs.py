@@ -157,9 +157,13 @@ class Mart:
     def plan_values(self) -> DataFrame:
         return PO.position_plan(self.on_hand, self.book, self.purchase_book_all, "total", self.settings, with_values=True)
 
+    @cached_property
+    def curve_months(self) -> DataFrame:
+        return PR.forward_months(self.raw.price_quotes, self.settings)
+
     @cached_property
     def curve(self) -> DataFrame:
-        return PR.fact_forward_prices(self.raw.price_quotes, self.settings)
+        return PR.forward_days(self.curve_months)
 
     # Receivables --------------------------------------------------------------------
     @cached_property
@@ -194,7 +198,7 @@ class Mart:
 
     @cached_property
     def attainment(self) -> DataFrame:
-        return T.target_attainment(self.daily_targets, self.book, self.settings)
+        return T.target_attainment(self.raw.targets, self.book, self.settings)
 
     @cached_property
     def work(self) -> DataFrame:
@@ -685,13 +689,13 @@ def position_price(spark: SparkSession, base: str, settings: Settings | None = N
 def market_price(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Current market price per item and delivery month."""
     m = _mart(spark, base, settings)
-    return PR.market_price(m.curve, m.settings)
+    return PR.market_price(m.curve_months, m.settings)
 
 
 def mark_to_market(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Each item-month balance marked at market against its book price."""
     m = _mart(spark, base, settings)
-    return PO.mark_to_market(m.plan_values, PR.market_price(m.curve, m.settings))
+    return PO.mark_to_market(m.plan_values, PR.market_price(m.curve_months, m.settings))
 
 
 def unpivot_quotes(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
@@ -702,7 +706,7 @@ def unpivot_quotes(spark: SparkSession, base: str, settings: Settings | None = N
 def price_band_check(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Each day's deal price per item and supply month against the quoted band."""
     m = _mart(spark, base, settings)
-    return PR.price_band_check(m.book, m.raw.price_quotes, m.curve)
+    return PR.price_band_check(m.book, m.raw.price_quotes, m.curve_months)
 
 
 # ---------------------------------------------------------------------------------

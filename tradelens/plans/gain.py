@@ -7,7 +7,7 @@ handling plus the month's stock price of the item (or of its master product).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT, Settings
@@ -79,17 +79,15 @@ def direct_gain(sales: DataFrame, links: DataFrame, landed: DataFrame, settings:
 def warehouse_month_price(stock: DataFrame) -> DataFrame:
     """Stock cost per item and month from the month's last snapshot of the item.
 
-    The last date, its highest version and the smallest location are picked in one
-    ordered window per (item, month), which holds at most locations x days rows.
+    The last date, its highest version and the smallest location are picked by one
+    ``max`` over a struct per (item, month), an aggregate Spark combines map-side, so an
+    item with a very large share of the snapshots never sorts in one task.
     """
-    s = stock.withColumn("month", month_start("snapshot_date"))
-    w = Window.partitionBy("item_id", "month").orderBy(
-        F.col("snapshot_date").desc(), F.col("version").desc(), F.col("location_id").asc()
-    )
-    top = s.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     we = F.col("weighted_expenses")
     price = F.when(we.isNotNull() & (we != 0), we).otherwise(F.col("fot_price"))
-    return top.select("item_id", "month", price.cast("decimal(18,4)").alias("price"))
+    pick = F.struct(F.col("snapshot_date"), F.col("version"), (-F.col("location_id")).alias("neg_location"), price.alias("price"))
+    top = stock.groupBy("item_id", month_start("snapshot_date").alias("month")).agg(F.max(pick).alias("_top"))
+    return top.select("item_id", "month", F.col("_top.price").cast("decimal(18,4)").alias("price"))
 
 
 def warehouse_gain(wh_sales: DataFrame, month_prices: DataFrame, items: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -36,11 +36,14 @@ def fact_inventory(stock: DataFrame) -> DataFrame:
 
 
 def closing_balance(inventory: DataFrame) -> DataFrame:
-    """Semi-additive stock: tons on the last snapshot date of each month, per item and location."""
-    inv = inventory.withColumn("month", month_start("snapshot_date"))
-    w = Window.partitionBy("item_id", "location_id", "month").orderBy(F.col("snapshot_date").desc())
-    top = inv.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return top.select("item_id", "location_id", "month", "snapshot_date", "tons")
+    """Semi-additive stock: tons on the last snapshot date of each month, per item and location.
+
+    One ``max`` over (date, tons) per group: an aggregate combined map-side.
+    """
+    g = inventory.groupBy("item_id", "location_id", month_start("snapshot_date").alias("month")).agg(
+        F.max(F.struct("snapshot_date", "tons")).alias("_last")
+    )
+    return g.select("item_id", "location_id", "month", F.col("_last.snapshot_date").alias("snapshot_date"), F.col("_last.tons").alias("tons"))
 
 
 def latest_stock_date(inventory: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -8,7 +8,7 @@ at the rate of their order date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT, Settings
@@ -30,14 +30,15 @@ def normalize_dates(invoice_lines: DataFrame) -> DataFrame:
 
     Rules, first match wins: year 0000 -> the invoice date (``year0``); a valid
     ``yyyyMMdd`` -> that date (``parsed``); otherwise the earliest valid date among the
-    invoice's lines (``invoice_first``); otherwise the invoice date (``issue``).
+    invoice's lines (``invoice_first``); otherwise the invoice date (``issue``).  The
+    invoice's first date is an aggregate joined back, so one very large invoice is split
+    by the join's skew handling instead of sorting in one task.
     """
     text = F.trim(F.col("delivery_date"))
-    parsed = parse_packed_date(F.col("delivery_date"))
-    year0 = F.substring(text, 1, 4) == "0000"
-    first = F.min(F.when(~F.coalesce(year0, F.lit(False)), parsed)).over(Window.partitionBy("invoice_id"))
-    lines = invoice_lines.withColumn("_parsed", parsed).withColumn("_year0", F.coalesce(year0, F.lit(False)))
-    lines = lines.withColumn("_first", first)
+    year0 = F.coalesce(F.substring(text, 1, 4) == "0000", F.lit(False))
+    lines = invoice_lines.withColumn("_parsed", parse_packed_date(F.col("delivery_date"))).withColumn("_year0", year0)
+    firsts = lines.where(~F.col("_year0")).groupBy("invoice_id").agg(F.min("_parsed").alias("_first"))
+    lines = lines.join(firsts, "invoice_id", "left")
     source = (
         F.when(F.col("_year0"), F.lit("year0"))
         .when(F.col("_parsed").isNotNull(), F.lit("parsed"))

@@ -61,16 +61,47 @@ def working_days(days: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def target_attainment(daily_targets: DataFrame, book: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def _weights(first: dt.date, last: dt.date) -> tuple[float, float]:
+    """(all working weight, weight of days that carry a target) between two dates, ends included."""
+    total = target = 0.0
+    d = first
+    while d <= last:
+        w = {4: 0.5, 5: 0.0}.get(d.weekday(), 1.0)
+        total += w
+        if d.weekday() != 4:
+            target += w
+        d += dt.timedelta(days=1)
+    return total, target
+
+
+def target_totals(targets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Year- and month-to-date target per customer and item, equal to the daily targets summed.
+
+    A day's target is the yearly target times its working weight over the year's total
+    weight (Fridays 0), so the sum to a date is the yearly target times the weight of the
+    days that carry a target up to that date, over the year's weight: calendar constants
+    computed once, with no per-day rows.
+    """
+    a = settings.as_of
+    year_w, _ = _weights(dt.date(a.year, 1, 1), dt.date(a.year, 12, 31))
+    _, ytd_w = _weights(dt.date(a.year, 1, 1), a)
+    _, mtd_w = _weights(a.replace(day=1), a)
+    t = targets.where(F.coalesce(F.col("is_active"), F.lit(False)) & (F.col("target_year") == a.year))
+    year_target = F.coalesce(F.col("target_tons"), F.col("potential_tons") * F.col("percent") / 100).cast("double")
+    # A target with no yearly figure still has its zero Fridays, so its sums are 0, not null.
+    return t.groupBy("customer_id", "item_id").agg(
+        F.coalesce(F.sum(year_target * (ytd_w / year_w)), F.lit(0.0)).alias("ytd_target"),
+        F.coalesce(F.sum(year_target * (mtd_w / year_w)), F.lit(0.0)).alias("mtd_target"),
+    )
+
+
+def target_attainment(targets: DataFrame, book: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Target and ordered tons to date per customer and item, for the year and the month."""
     as_of = settings.as_of
     y0 = F.make_date(F.lit(as_of.year), F.lit(1), F.lit(1))
     m0 = F.trunc(F.lit(as_of), "month")
     last_as_of = F.add_months(F.lit(as_of), -12)
-    t = daily_targets.where(F.col("target_year") == as_of.year).groupBy("customer_id", "item_id").agg(
-        F.sum(F.when(F.col("day") <= F.lit(as_of), F.col("day_target")).otherwise(F.lit(0.0))).alias("ytd_target"),
-        F.sum(F.when((F.col("day") >= m0) & (F.col("day") <= F.lit(as_of)), F.col("day_target")).otherwise(F.lit(0.0))).alias("mtd_target"),
-    )
+    t = target_totals(targets, settings)
     od = F.col("order_date")
     a = book.groupBy(F.col("receiver_id").alias("customer_id"), "item_id").agg(
         F.sum(F.when((od >= y0) & (od <= F.lit(as_of)), F.col("tons")).otherwise(F.lit(0))).alias("ytd_actual"),
