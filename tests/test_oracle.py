@@ -91,6 +91,17 @@ KEYS = {
     "customer_days": ["customer_id"],
     "terms_breach": ["customer_id"],
     "agent_bands": ["band"],
+    "weighted_price": ["item_id", "month"],
+    "price_volume_trend": ["item_id", "period_start"],
+    "volume_by_basis": ["customer_id", "basis"],
+    "reorder_candidates": ["customer_id"],
+    "booking_gap": ["customer_id"],
+    "demand_forecast": ["customer_id", "item_id", "offset"],
+    "dormant_customers": ["customer_id"],
+    "churn_score": ["customer_id"],
+    "run_rate": ["customer_id"],
+    "required_pace": ["customer_id", "item_id", "period"],
+    "price_ladder": ["order_id", "running_tons"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]

@@ -136,37 +136,41 @@ def price_ladder(book: DataFrame, since: dt.date, item_id: int | None = None) ->
     if item_id is not None:
         rows = rows.where(F.col("item_id") == item_id)
     rows = rows.select("item_id", "order_id", "order_date", "tons", "value_usd")
-    daily = rows.groupBy("item_id", "order_date").agg(F.sum("tons").alias("_dt"), F.sum("value_usd").alias("_dv"))
+    # Sums skip missing values; the running value is null only while every value so far is.
+    daily = rows.groupBy("item_id", "order_date").agg(
+        F.sum("tons").alias("_dt"), F.sum("value_usd").alias("_dv"), F.count("value_usd").alias("_dn")
+    )
     newer = Window.partitionBy("item_id").orderBy(F.col("order_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     daily = daily.select(
         "item_id",
         "order_date",
         F.coalesce(F.sum("_dt").over(newer), F.lit(0)).alias("_pt"),
         F.coalesce(F.sum("_dv").over(newer), F.lit(0)).alias("_pv"),
+        F.coalesce(F.sum("_dn").over(newer), F.lit(0)).alias("_pn"),
     )
     within = (
         Window.partitionBy("item_id", "order_date")
         .orderBy(F.col("order_id").desc(), F.col("tons").desc(), F.col("value_usd").desc())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    r = rows.withColumn("_wt", F.sum("tons").over(within)).withColumn("_wv", F.sum("value_usd").over(within))
+    r = (
+        rows.withColumn("_wt", F.sum("tons").over(within))
+        .withColumn("_wv", F.sum("value_usd").over(within))
+        .withColumn("_wn", F.count("value_usd").over(within))
+    )
     r = r.join(daily, ["item_id", "order_date"])
     r = r.withColumn("running_tons", (F.col("_pt") + F.col("_wt")).cast("decimal(18,4)"))
-    r = r.withColumn("_rv", F.col("_pv") + F.col("_wv"))
+    r = r.withColumn("_rv", F.when(F.col("_pn") + F.col("_wn") > 0, F.col("_pv") + F.coalesce(F.col("_wv"), F.lit(0))))
     thr = F.lit(None).cast("int")
     for t in THRESHOLDS:
         thr = F.when(F.col("running_tons") >= t, F.lit(t)).otherwise(thr)
     r = r.withColumn("threshold", thr)
-    firsts = (
-        r.where(F.col("threshold").isNotNull())
-        .groupBy("item_id", "threshold")
-        .agg(F.max(F.struct("order_date", "order_id")).alias("_first"))
-    )
+    # Rows run newest first by (date, order, tons, value), all descending, so a threshold's
+    # first row is the greatest of that key among the rows carrying the threshold.
+    key = F.struct("order_date", "order_id", "tons", "value_usd")
+    firsts = r.where(F.col("threshold").isNotNull()).groupBy("item_id", "threshold").agg(F.max(key).alias("_first"))
     r = r.join(firsts, ["item_id", "threshold"], "left")
-    is_first = F.coalesce(
-        (F.col("_first.order_date") == F.col("order_date")) & (F.col("_first.order_id") == F.col("order_id")),
-        F.lit(False),
-    )
+    is_first = F.coalesce(F.col("_first").eqNullSafe(key) & F.col("threshold").isNotNull(), F.lit(False))
     return r.select(
         "item_id",
         "order_id",
