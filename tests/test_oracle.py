@@ -102,6 +102,13 @@ KEYS = {
     "run_rate": ["customer_id"],
     "required_pace": ["customer_id", "item_id", "period"],
     "price_ladder": ["order_id", "running_tons"],
+    "position_plan": ["item_id", "month"],
+    "position_flat_basis": ["item_id", "month", "book"],
+    "position_limits": ["group_name", "month"],
+    "stock_cover": ["item_id"],
+    "purchase_recommendation": ["item_id"],
+    "fold_small_locations": ["location", "item_id"],
+    "cross_sell_gaps": ["customer_id", "item_id"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
