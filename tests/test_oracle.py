@@ -109,6 +109,9 @@ KEYS = {
     "purchase_recommendation": ["item_id"],
     "fold_small_locations": ["location", "item_id"],
     "cross_sell_gaps": ["customer_id", "item_id"],
+    "price_band_check": ["item_id", "order_date", "supply_month"],
+    "restrict_to_agent": ["source", "line_id", "delivery_id"],
+    "shortage_analysis": ["item_id", "year"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
