@@ -112,6 +112,8 @@ KEYS = {
     "price_band_check": ["item_id", "order_date", "supply_month"],
     "restrict_to_agent": ["source", "line_id", "delivery_id"],
     "shortage_analysis": ["item_id", "year"],
+    "mark_to_market": ["item_id", "month"],
+    "projected_stock": ["item_id", "day"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]
