@@ -501,3 +501,75 @@ def test_stock_on_hand_uses_global_latest_date(spark):
     assert len(got) == 1 and got[0]["item_id"] == 2
     assert float(got[0]["tons"]) == 7 and float(got[0]["value_avg"]) == 21.0
     assert got[0]["month_end_tons"] is None
+
+
+def test_dim_calendar_weights_weeks_and_month_ends(spark):
+    cal = {r["day"]: r for r in DM.dim_calendar(spark, Settings(as_of=dt.date(2026, 12, 31))).collect()}
+    assert min(cal) == dt.date(2018, 1, 1) and max(cal) == dt.date(2028, 12, 31)
+    fri, sat, sun = cal[dt.date(2026, 1, 2)], cal[dt.date(2026, 1, 3)], cal[dt.date(2026, 1, 4)]
+    assert (fri["working_weight"], sat["working_weight"], sun["working_weight"]) == (0.5, 0.0, 1.0)
+    assert sat["week_start"] == dt.date(2025, 12, 28) and sun["week_start"] == dt.date(2026, 1, 4)
+    assert cal[dt.date(2025, 3, 31)]["same_day_last_month"] == dt.date(2025, 2, 28)
+    assert cal[dt.date(2025, 4, 30)]["same_day_last_month"] == dt.date(2025, 3, 31)
+    assert cal[dt.date(2024, 2, 29)]["same_day_last_year"] == dt.date(2023, 2, 28)
+    assert cal[dt.date(2026, 12, 31)]["is_today"] and cal[dt.date(2026, 12, 1)]["is_mtd"]
+    assert not cal[dt.date(2025, 12, 31)]["is_last_12_months"] and cal[dt.date(2026, 1, 1)]["is_last_12_months"]
+
+
+def test_position_price_long_and_short(spark):
+    plan = spark.createDataFrame(
+        [(1, dt.date(2026, 12, 1), 100.0, 0.0, 0.0, 50.0, 11000.0, 150.0, 100.0),
+         (1, dt.date(2027, 1, 1), 100.0, 250.0, 50000.0, 0.0, 0.0, -100.0, 100.0)],
+        "item_id bigint, month date, closing_x double, sales double, sales_value double, purchases double, "
+        "purchase_value double, closing double, _stock double")
+    stock_value = spark.createDataFrame([(1, 20000.0)], "item_id bigint, value_avg double")
+    got = [r.asDict() for r in PO.position_price(stock_value, plan).orderBy("month").collect()]
+    assert got[0]["side"] == "long" and got[0]["closing_price"] == pytest.approx((20000 + 11000) / 150)
+    assert got[0]["opening_price"] is None
+    assert got[1]["side"] == "short" and got[1]["closing_price"] == pytest.approx(200.0)
+    assert got[1]["opening_price"] == pytest.approx((20000 + 11000) / 150)
+
+
+def test_gross_profit_by_customer_and_year(spark):
+    rates = R.fill_fx_rates(table(spark, "fx_rates", [
+        {"rate_date": day("2025-06-01"), "usd_rate": 3.5, "eur_rate": 4},
+        {"rate_date": day("2026-06-01"), "usd_rate": 4.0, "eur_rate": 4},
+    ]))
+    gain = spark.createDataFrame(
+        [(10, dt.date(2025, 6, 1), 1000.0, 100.0), (10, dt.date(2026, 6, 1), 2000.0, 300.0),
+         (10, dt.date(2026, 6, 1), -500.0, None)],
+        "customer_id bigint, delivery_date date, revenue_usd double, gain_total double")
+    got = {r["year"]: r.asDict() for r in G.gross_profit(gain, rates).collect()}
+    assert float(got[2025]["profit_nis"]) == 350.0 and got[2025]["change_nis"] is None
+    assert float(got[2026]["sales_nis"]) == 6000.0 and float(got[2026]["profit_nis"]) == 1200.0
+    assert got[2026]["margin"] == pytest.approx(0.2)
+    assert float(got[2026]["change_nis"]) == 850.0
+
+
+def test_fact_allocations_pending_and_open(spark):
+    waiting = table(spark, "deliveries", [
+        {"delivery_id": 1, "item_id": 1100, "sender_id": 1144, "delivery_date": day("2026-12-01"), "tons": 25, "action_code": 1},
+        {"delivery_id": 2, "item_id": 1100, "sender_id": 1144, "delivery_date": day("2026-12-01"), "tons": 9, "action_code": 2},
+    ])
+    orders = _orders(spark, [
+        {"order_id": 5, "tons": 100, "supplied_tons": 30, "status": 2},
+        {"order_id": 6, "tons": 40, "status": 1},
+        {"order_id": 7, "tons": 40, "status": 4},
+    ])
+    got = sorted((r["kind"], r["doc_id"], float(r["tons"])) for r in INV.fact_allocations(waiting, orders).collect())
+    assert got == [("open_order", 5, 70.0), ("open_order", 6, 40.0), ("pending_delivery", 1, 25.0)]
+
+
+def test_margin_by_term_averages(spark):
+    sales = spark.createDataFrame(
+        [(1, "Item", 11, 100.0, 25000.0), (2, "Item", 1, 50.0, 14000.0), (3, "Item", 12, 10.0, 3000.0), (4, "Charge", 1, 0.0, 10.0)],
+        "delivery_id bigint, line_kind string, action_code bigint, tons double, amount_usd double")
+    bridge = spark.createDataFrame([(d, 7) for d in (1, 2, 3, 4)], "delivery_id bigint, purchase_id bigint")
+    expenses = spark.createDataFrame(
+        [("cost", 7, 200000.0), ("cost", 7, 20000.0), ("recharge", 7, -10000.0)],
+        "part string, purchase_id bigint, amount_usd double")
+    landed = spark.createDataFrame([(7, 1000.0, 200.0)], "purchase_id bigint, goods_tons double, cif double")
+    got = {r["term"]: r.asDict() for r in G.margin_by_term(sales, bridge, expenses, landed).collect()}
+    assert got["CIF"]["margin_usd"] == pytest.approx((250 - 200) * 100)
+    assert got["FOT"]["margin_usd"] == pytest.approx((280 - 220) * 50)
+    assert got["Premium"]["margin_usd"] == pytest.approx((300 - 210) * 10)

@@ -205,8 +205,14 @@ class Mart:
         return T.working_days(self.days, self.settings)
 
 
+# Marts shared by the jobs of one refresh, so every table reuses one set of intermediate frames.
+_SHARED: dict[tuple, Mart] = {}
+
+
 def _mart(spark: SparkSession, base: str, settings: Settings | None) -> Mart:
-    return Mart(spark, base, settings or DEFAULT)
+    s = settings or DEFAULT
+    shared = _SHARED.get((id(spark), base, s))
+    return shared if shared is not None else Mart(spark, base, s)
 
 
 def _settings(settings: Settings | None, as_of: dt.date | None = None) -> Settings:
@@ -506,16 +512,20 @@ def refresh_mart(
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     stamp = stamp_column(loaded_at)
     builders = {
-        "fact_sales": lambda m: S.fact_sales(m.ledger),
+        "fact_sales": lambda m: S.fact_sales(m.shared_ledger),
         "fact_gain": lambda m: shape(m.gain, G.FACT_GAIN_COLUMNS),
     }
     mart = Mart(spark, base, s)
     counts = []
-    for name in PUBLISHED:
-        build = builders.get(name)
-        df = build(mart) if build else globals()[name](spark, base, s)
-        written = publish(df.withColumn("loaded_at", stamp), folder, name)
-        counts.append((name, written.count()))
+    _SHARED[(id(spark), base, s)] = mart
+    try:
+        for name in PUBLISHED:
+            build = builders.get(name)
+            df = build(mart) if build else globals()[name](spark, base, s)
+            written = publish(df.withColumn("loaded_at", stamp), folder, name)
+            counts.append((name, written.count()))
+    finally:
+        _SHARED.pop((id(spark), base, s), None)
     rows = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return rows.select("table_name", "row_count", stamp.alias("loaded_at"))
 
