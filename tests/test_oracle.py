@@ -114,6 +114,13 @@ KEYS = {
     "shortage_analysis": ["item_id", "year"],
     "mark_to_market": ["item_id", "month"],
     "projected_stock": ["item_id", "day"],
+    "trend_indicator": ["customer_id"],
+    "sales_share": ["customer_id"],
+    "retained_customers": ["customer_id"],
+    "inventory_days": ["item_id", "location_id"],
+    "debt_by_days_margin": ["margin_days"],
+    "custom_period_compare": ["customer_id"],
+    "bridge_invoice_delivery": ["invoice_id", "line_id", "order_id"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]

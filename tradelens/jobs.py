@@ -478,6 +478,12 @@ def bridge_delivery_purchase(spark: SparkSession, base: str, settings: Settings
     return D.bridge_delivery_purchase(m.links, m.raw.expense_lines, m.raw.purchase_lines)
 
 
+def bridge_invoice_delivery(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Live invoice lines that trace to a sales order, numbered per invoice."""
+    m = _mart(spark, base, settings)
+    return D.bridge_invoice_delivery(m.raw.invoice_lines, m.raw.deliveries, m.raw.trade_orders)
+
+
 def bridge_order_delivery(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Sales order to delivery pairs, with placeholders for undelivered orders."""
     m = _mart(spark, base, settings)
@@ -603,6 +609,24 @@ def new_customers(spark: SparkSession, base: str, settings: Settings | None = No
     return CU.new_customers(_mart(spark, base, settings).book)
 
 
+def trend_indicator(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Trend flag per customer: this year's ordered tons to date against last year's to the same day."""
+    m = _mart(spark, base, settings)
+    return CU.trend_indicator(PE.multi_year_compare(m.book, None, "order", "to_date", m.settings))
+
+
+def sales_share(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Each customer's share of this year's ordered tons and growth against all customers'."""
+    m = _mart(spark, base, settings)
+    return CU.sales_share(m.book, m.settings)
+
+
+def retained_customers(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Customers who ordered both last year and this year to date."""
+    m = _mart(spark, base, settings)
+    return CU.retained_customers(m.book, m.settings)
+
+
 def customer_recency(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Last order date and days since per customer."""
     m = _mart(spark, base, settings)
@@ -663,6 +687,12 @@ def projected_stock(spark: SparkSession, base: str, settings: Settings | None =
     return INV.projected_stock(m.on_hand, m.latest, m.purchase_flat, demand, horizon, m.settings)
 
 
+def inventory_days(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Stock ton-days over tons out in the 90 days to as_of, per item and location and per item."""
+    m = _mart(spark, base, settings)
+    return INV.inventory_days(m.inventory, fact_inventory_activity(spark, base, settings), m.settings)
+
+
 def stock_flow(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Tons in, tons out and movement value per location, item and month."""
     return INV.stock_flow(fact_inventory_activity(spark, base, settings))
@@ -811,6 +841,12 @@ def customer_days(spark: SparkSession, base: str, settings: Settings | None = No
     return RC.customer_days(m.invoices, m.applied, m.settings)
 
 
+def debt_by_days_margin(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Open invoice debt by the customers' payment-days distance from all customers' days."""
+    m = _mart(spark, base, settings)
+    return RC.debt_by_days_margin(m.invoices, m.applied, m.receivables, m.settings)
+
+
 def terms_breach(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Customers whose payment days breach their terms."""
     m = _mart(spark, base, settings)
@@ -936,6 +972,18 @@ def run_rate(spark: SparkSession, base: str, settings: Settings | None = None) -
     return PE.run_rate(PE.period_to_date(m.book, m.settings), m.work, m.settings)
 
 
+def custom_period_compare(
+    spark: SparkSession, base: str, settings: Settings | None = None, a: tuple | None = None, b: tuple | None = None
+) -> DataFrame:
+    """Ordered tons and value per customer over two date ranges; by default the 90 days to
+    as_of against the same days a year earlier."""
+    m = _mart(spark, base, settings)
+    as_of = m.settings.as_of
+    a = a or (as_of - dt.timedelta(days=89), as_of)
+    b = b or (a[0].replace(year=a[0].year - 1), a[1].replace(year=a[1].year - 1))
+    return PE.custom_period_compare(m.book, a[0], a[1], b[0], b[1])
+
+
 def month_strip(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Supply tons per customer for months -2..+3 around as_of."""
     m = _mart(spark, base, settings)

@@ -200,3 +200,15 @@ def dim_calendar(spark, settings: Settings = DEFAULT, years_ahead: int = 2) -> D
         ((day > F.add_months(as_of, -12)) & (day <= as_of)).alias("is_last_12_months"),
         (day == as_of).alias("is_today"),
     )
+
+
+def bridge_invoice_delivery(invoice_lines: DataFrame, deliveries: DataFrame, trade_orders: DataFrame) -> DataFrame:
+    """Live invoice lines that trace through their delivery to a sales order, numbered per invoice."""
+    orders = trade_orders.select("order_id").distinct()
+    links = deliveries.select("delivery_id", F.explode("order_ids").alias("order_id")).join(orders, "order_id").distinct()
+    lines = invoice_lines.where(~F.coalesce(F.col("is_draft"), F.lit(False))).select("invoice_id", "line_id", "line_no", "delivery_id")
+    traced = lines.join(links, "delivery_id")
+    w = Window.partitionBy("invoice_id").orderBy("line_no", "line_id", "order_id")
+    return traced.select(
+        "invoice_id", "line_id", "delivery_id", "order_id", F.row_number().over(w).cast("int").alias("line_number")
+    )

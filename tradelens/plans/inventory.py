@@ -269,3 +269,26 @@ def fact_allocations(waiting: DataFrame, latest_orders: DataFrame, settings: Set
 
 def warehouse_party_names(parties: DataFrame) -> DataFrame:
     return parties.where(norm_text(F.col("kind")) == "warehouse").select("party_id", F.trim("name").alias("name"))
+
+
+def inventory_days(inventory: DataFrame, activity: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Stock ton-days over tons out in the 90 days to as_of, per item and location and per item.
+
+    Per location, swap legs out count as outflow; over all locations they are left out
+    (a swap only moves goods between the desk's own books).  Null when nothing went out.
+    """
+    as_of = F.lit(settings.as_of)
+    start = F.date_sub(as_of, 90)
+    inv = inventory.where((F.col("snapshot_date") >= start) & (F.col("snapshot_date") <= as_of))
+    out = activity.where((F.col("delivery_date") >= start) & (F.col("delivery_date") <= as_of) & F.col("movement_type").isin(2, 4))
+    loc_inv = inv.groupBy("item_id", "location_id").agg(F.sum("tons").alias("ton_days"))
+    loc_out = out.groupBy("item_id", "location_id").agg(F.sum("tons").alias("tons_out"))
+    per_loc = loc_inv.join(loc_out, ["item_id", "location_id"], "full")
+    all_inv = inv.groupBy("item_id").agg(F.sum("tons").alias("ton_days"))
+    all_out = out.where(F.col("movement_type") == 2).groupBy("item_id").agg(F.sum("tons").alias("tons_out"))
+    per_item = all_inv.join(all_out, "item_id", "full").withColumn("location_id", F.lit(None).cast("bigint"))
+    rows = per_loc.unionByName(per_item)
+    return rows.select(
+        "item_id", "location_id", F.col("ton_days").cast("decimal(18,4)"), F.col("tons_out").cast("decimal(18,4)"),
+        ddiv(F.col("ton_days"), F.col("tons_out")).alias("days"),
+    )

@@ -263,8 +263,12 @@ def debt_history(invoices: DataFrame, applied: DataFrame, settings: Settings = D
     return g.where(F.col("debt") != 0).select("month_end", "customer_id", F.col("debt").cast("decimal(18,4)"))
 
 
-def customer_days(invoices: DataFrame, applied: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Amount-weighted days from invoice to payment over invoices of the last 180 days."""
+def customer_day_parts(invoices: DataFrame, applied: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """(customer_id, w, days): each paid and open part of the invoices of the 180 days to as_of.
+
+    A paid part weighs its days from issue to its due date (capped at as_of); the open part
+    weighs as_of - issue date.
+    """
     as_of = F.lit(settings.as_of)
     recent = invoices.where((F.col("issue_date") > F.date_sub(as_of, 180)) & (F.col("issue_date") <= as_of))
     paid = applied.where(F.col("applied") > 0).select("invoice_id", "applied", "due_date").join(
@@ -281,11 +285,32 @@ def customer_days(invoices: DataFrame, applied: DataFrame, settings: Settings =
         (F.col("amount") - F.coalesce(F.col("_paid"), F.lit(0))).cast("double").alias("w"),
         F.datediff(as_of, F.col("issue_date")).cast("double").alias("days"),
     ).where(F.col("w") > 0)
-    parts = paid_parts.unionByName(open_parts)
+    return paid_parts.unionByName(open_parts)
+
+
+def customer_days(invoices: DataFrame, applied: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Amount-weighted days from invoice to payment over invoices of the last 180 days."""
+    parts = customer_day_parts(invoices, applied, settings)
     g = parts.groupBy("customer_id").agg(F.sum(F.col("w") * F.col("days")).alias("_wd"), F.sum("w").alias("_w"))
     return g.select("customer_id", F.try_divide(F.col("_wd"), F.col("_w")).alias("days"))
 
 
+def debt_by_days_margin(invoices: DataFrame, applied: DataFrame, receivables: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Open invoice debt by each customer's payment-days distance from all customers' days.
+
+    The distance is rounded to whole days and clamped to -30..30; customers without
+    positive days are left out.  The all-customer days are one scalar subquery.
+    """
+    parts = customer_day_parts(invoices, applied, settings)
+    per = parts.groupBy("customer_id").agg(F.try_divide(F.sum(F.col("w") * F.col("days")), F.sum("w")).alias("days"))
+    overall = parts.agg(F.try_divide(F.sum(F.col("w") * F.col("days")), F.sum("w"))).scalar()
+    debt = receivables.where(F.col("stage") == 3).groupBy("customer_id").agg(F.sum("open_amount").alias("debt"))
+    margin = F.greatest(F.least(F.round(F.col("days") - overall, 0), F.lit(30.0)), F.lit(-30.0)).cast("int")
+    rows = per.where(F.col("days") > 0).join(debt, "customer_id", "left").withColumn("margin_days", margin)
+    g = rows.groupBy("margin_days").agg(F.count(F.lit(1)).alias("customers"), F.sum("debt").alias("debt"))
+    return g.select("margin_days", F.col("customers").cast("bigint"), F.coalesce(F.col("debt"), F.lit(0)).cast("decimal(18,4)").alias("debt"))
+
+
 def terms_breach(days: DataFrame, parties: DataFrame) -> DataFrame:
     t = parties.select(F.col("party_id").alias("customer_id"), F.coalesce(F.col("terms_days"), F.lit(0)).alias("terms_days"))
     r = days.join(t, "customer_id")
