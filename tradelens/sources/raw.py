@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 MONEY = "decimal(18,4)"
 
@@ -105,18 +105,37 @@ def schema_of(name: str):
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the columns of a DDL schema, casting each; a cell that does not fit is null."""
+    """Select the columns of a DDL schema, casting each; a cell that does not fit is null.
+
+    Columns already of the declared type pass through untouched.
+    """
     schema = _parse_datatype_string(ddl)
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-        else:
+        if f.name not in present:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif present[f.name] == f.dataType:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
+# File schemas seen in this process, so later reads of a path skip the footer inference.
+# Files are still listed on every read; only the column types are remembered.
+_FILE_SCHEMAS: dict[str, StructType] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    known = _FILE_SCHEMAS.get(path)
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    _FILE_SCHEMAS[path] = df.schema
+    return df
+
+
 def shape(df: DataFrame, ddl: str) -> DataFrame:
     """Project a result to its published columns and types (strict casts)."""
     schema = _parse_datatype_string(ddl)
@@ -130,7 +149,7 @@ def read_raw(spark: SparkSession, base: str, name: str, dedup: bool = True, wher
     filtering first keeps the same rows, and it lets the predicate reach the Parquet scan
     (a filter on a non-key column cannot move below a keyed de-duplication).
     """
-    df = conform(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
+    df = conform(_read_parquet(spark, f"{base.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
     if where is not None:
         df = df.where(where)
     if not dedup:
