@@ -172,7 +172,9 @@ class Mart:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return RC.invoice_totals(self.shared_ledger, self.raw.invoice_lines)
+        # One read of the ledger: reuse its checkpoint when another branch made one, else stay lazy.
+        ledger = self.__dict__.get("shared_ledger", self.ledger)
+        return RC.invoice_totals(ledger, self.raw.invoice_lines)
 
     @cached_property
     def settlement(self) -> DataFrame:

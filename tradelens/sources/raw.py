@@ -142,6 +142,19 @@ def shape(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def drop_repeated_rows(df: DataFrame) -> DataFrame:
+    """Keep one of each set of exactly equal rows.
+
+    Rows are keyed by a fingerprint of every column (two independent 64- and 32-bit
+    hashes), so the de-duplication shuffles the fingerprint and only the columns the query
+    goes on to use, instead of every column of the table (a whole-row distinct would also
+    stop Spark from pruning columns below it).
+    """
+    cols = [F.col(c) for c in df.columns]
+    keyed = df.withColumn("_row_fp1", F.xxhash64(*cols)).withColumn("_row_fp2", F.hash(*cols))
+    return keyed.dropDuplicates(["_row_fp1", "_row_fp2"]).drop("_row_fp1", "_row_fp2")
+
+
 def read_raw(spark: SparkSession, base: str, name: str, dedup: bool = True, where: Column | None = None) -> DataFrame:
     """Read one raw table from ``base/name.parquet`` under its declared schema.
 
@@ -156,7 +169,7 @@ def read_raw(spark: SparkSession, base: str, name: str, dedup: bool = True, wher
         return df
     rule = DEDUP.get(name)
     if rule == "row":
-        return df.dropDuplicates()
+        return drop_repeated_rows(df)
     if isinstance(rule, list):
         return df.dropDuplicates(rule)
     return df
