@@ -121,6 +121,8 @@ KEYS = {
     "debt_by_days_margin": ["margin_days"],
     "custom_period_compare": ["customer_id"],
     "bridge_invoice_delivery": ["invoice_id", "line_id", "order_id"],
+    "dim_ships": ["ship_name"],
+    "customer_month_overview": ["customer_id", "month"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]

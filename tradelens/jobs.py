@@ -469,6 +469,11 @@ def dim_purchase_orders(spark: SparkSession, base: str, settings: Settings | Non
     return D.dim_purchase_orders(m.links, m.raw.purchase_lines, m.raw.deliveries, m.settings)
 
 
+def dim_ships(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Ships of import purchases ranked by latest arrival."""
+    return D.dim_ships(_mart(spark, base, settings).raw.purchase_lines)
+
+
 def dim_calendar(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Daily calendar with working weights and relative flags."""
     return D.dim_calendar(spark, _mart(spark, base, settings).settings)
@@ -986,6 +991,12 @@ def custom_period_compare(
     return PE.custom_period_compare(m.book, a[0], a[1], b[0], b[1])
 
 
+def customer_month_overview(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Ordered, executed, invoiced and received amounts per customer and month, side by side."""
+    m = _mart(spark, base, settings)
+    return PE.customer_month_overview(m.book, m.ledger, m.applied)
+
+
 def month_strip(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Supply tons per customer for months -2..+3 around as_of."""
     m = _mart(spark, base, settings)

@@ -212,3 +212,19 @@ def bridge_invoice_delivery(invoice_lines: DataFrame, deliveries: DataFrame, tra
     return traced.select(
         "invoice_id", "line_id", "delivery_id", "order_id", F.row_number().over(w).cast("int").alias("line_number")
     )
+
+
+def dim_ships(purchase_lines: DataFrame) -> DataFrame:
+    """Ships carrying import purchases, ranked by their latest arrival; ships never dated rank last."""
+    lines = purchase_lines.where(F.col("ship_name").isNotNull() & (F.trim(F.col("ship_name")) != ""))
+    g = lines.groupBy(F.trim(F.col("ship_name")).alias("ship_name")).agg(
+        F.count_distinct("purchase_id").alias("purchase_orders"),
+        F.sum("ordered_tons").alias("ordered_tons"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("eta").alias("latest_eta"),
+    )
+    w = Window.orderBy(F.col("latest_eta").desc_nulls_last(), F.col("ship_name").asc())
+    return g.select(
+        "ship_name", F.col("purchase_orders").cast("bigint"), F.col("ordered_tons").cast("decimal(18,4)"),
+        "first_order_date", "latest_eta", F.row_number().over(w).cast("int").alias("recency_rank"),
+    )
