@@ -52,7 +52,7 @@ class Mart:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return V.latest_order_versions(self.raw.trade_orders)
+        return V.latest_order_versions(self.raw.trade_orders, distinct=False)
 
     @cached_property
     def latest_flat(self) -> DataFrame:
@@ -551,7 +551,7 @@ def refresh_mart(
 def customer_favourites(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Top category over 3 and 12 months, its share and last sale, and the favourite weekday."""
     m = _mart(spark, base, settings)
-    return CU.customer_favourites(m.raw.trade_orders, m.raw.products, m.settings)
+    return CU.customer_favourites(m.raw.trade_orders, m.raw.products, m.settings, distinct=False)
 
 
 def cross_sell_gaps(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:

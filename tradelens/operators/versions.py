@@ -21,9 +21,14 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str], kee
     return df.withColumn("_v_rank", fn.over(w)).where(F.col("_v_rank") == 1).drop("_v_rank")
 
 
-def latest_order_versions(trade_orders: DataFrame) -> DataFrame:
-    """Current price version of each sales order; every version tied on both keys is kept."""
-    return latest_version(trade_orders.dropDuplicates(), ["order_id"], ["version_date", "day_version"])
+def latest_order_versions(trade_orders: DataFrame, distinct: bool = True) -> DataFrame:
+    """Current price version of each sales order; every version tied on both keys is kept.
+
+    Exact repeat rows count once; pass ``distinct=False`` when the input is already free
+    of repeats (as raw tables read by ``sources.raw`` are), to save a shuffle.
+    """
+    rows = trade_orders.dropDuplicates() if distinct else trade_orders
+    return latest_version(rows, ["order_id"], ["version_date", "day_version"])
 
 
 def top_snapshot_version(stock: DataFrame) -> DataFrame:
