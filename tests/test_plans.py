@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from tradelens import jobs
+from tradelens.sources.mart import read_published
 
 QUERIES = sorted(
     name
@@ -61,6 +62,8 @@ def test_refresh_mart_is_repeatable(spark, data_dir):
     assert first["fact_orders"]["row_count"] == jobs.fact_orders(spark, f"{data_dir}/sf0.001").count()
     again = {r["table_name"]: r for r in jobs.refresh_mart(spark, f"{data_dir}/sf0.001", out=out, loaded_at=stamp).collect()}
     assert {k: v["row_count"] for k, v in again.items()} == {k: v["row_count"] for k, v in first.items()}
-    published = spark.read.parquet(f"{out}/fact_gain")
+    published = read_published(spark, out, "fact_gain")
     assert published.count() == first["fact_gain"]["row_count"]
     assert "loaded_at" in published.columns
+    # The rerun added a second complete version and removed nothing.
+    assert spark.read.parquet(f"{out}/fact_gain").select("version").distinct().count() == 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tradelens import jobs
+from tradelens.sources.mart import read_published
 from tradelens.streaming.movements import start_stock_flow
 
 
@@ -23,7 +24,7 @@ def test_stream_matches_batch(spark, data_dir):
     query = start_stock_flow(spark, source, base, f"{scratch}/sink", f"{scratch}/checkpoint", available_now=True)
     query.awaitTermination(600)
     assert query.exception() is None
-    streamed = spark.read.parquet(f"{scratch}/sink")
+    streamed = read_published(spark, scratch, "sink")
     batch = jobs.stock_flow(spark, base)
     columns = ["location_id", "item_id", "month", "tons_in", "tons_out", "value_usd"]
     expected = [tuple(r) for r in batch.select(*columns).collect()]

@@ -513,11 +513,12 @@ def refresh_mart(
     out: str | None = None,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Full refresh: build every fact and dimension, overwrite each in the mart folder.
+    """Full refresh: build every fact and dimension and publish each in full to the mart folder.
 
     Each table carries a ``loaded_at`` column, the refresh instant as Israel local wall
-    time.  Returns one row per published table with the rows written.  Each table is
-    overwritten whole, so a rerun (also after a stop part-way) leaves the same tables.
+    time.  Returns one row per published table with the rows written.  Every table gets a
+    complete new version (``sources.mart.publish``) and its current content is the latest
+    one, so a rerun (also after a stop part-way) leaves the same tables; nothing is deleted.
     """
     s = settings or DEFAULT
     folder = mart_folder(spark, base, out)

@@ -1,16 +1,18 @@
-"""Publishing the mart: full-overwrite Parquet tables in the cluster's shared folder.
+"""Publishing the mart: versioned Parquet tables in the cluster's shared folder.
 
 Published tables go under the folder the cluster names in ``spark.checkpoint.dir`` (the
 shared, fault-tolerant location every executor can reach), else under the SQL warehouse
-folder.  Each table is overwritten whole, so a rerun after a stop part-way leaves the
-same files as an uninterrupted run.  Reading a published table back also cuts the
-lineage of the plan that built it.
+folder.  Each publication writes a complete new version of a table next to the earlier
+ones and never deletes files; the table's content is its latest version, so a rerun after
+a stop part-way leaves the same current table as an uninterrupted run.  Reading a
+published table back also cuts the lineage of the plan that built it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +38,32 @@ def mart_folder(spark: SparkSession, base: str, out: str | None = None) -> str:
     return f"{shared_folder(spark)}/tradelens_mart/{tag}"
 
 
-def publish(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``folder/name`` with ``df`` and return the published table as read back."""
-    path = f"{folder}/{name}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def new_version() -> str:
+    """A version folder name that sorts by creation time and never repeats."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, folder: str, name: str, version: str | None = None) -> DataFrame:
+    """Write ``df`` as a new complete version of table ``name`` and return it as read back.
+
+    Each write goes to its own ``folder/name/version=...`` folder, which must not exist yet,
+    so publishing never deletes anything; the table's current content is its greatest
+    version (``read_published``).  A write stopped part-way leaves only Spark's hidden
+    temporary files, which readers skip, and a rerun simply adds a complete version.
+    """
+    path = f"{folder}/{name}/version={version or new_version()}"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current content of a published table: its greatest version."""
+    versions = spark.read.parquet(f"{folder}/{name}")
+    latest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == latest).drop("version")
+
+
 def naive_utc(loaded_at: dt.datetime) -> dt.datetime:
     """A timezone-aware instant as naive UTC; a naive value is taken as UTC already."""
     if loaded_at.tzinfo is not None:

@@ -8,8 +8,8 @@ rate table) and keeps tons in, tons out and value per location, item and month.
 
 The aggregate state is one row per (location, item, month), so it grows with the
 calendar and the number of locations and items, not with the deliveries.  Each
-micro-batch republishes the whole (small) table by overwrite, so a restart from the
-checkpoint leaves the same table as an uninterrupted run.
+micro-batch publishes the whole (small) table as a new version, so a restart from the
+checkpoint leaves the same current table as an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelens.config import DEFAULT, Settings
 from tradelens.operators.rates import fill_fx_rates
 from tradelens.plans.inventory import fact_inventory_activity, stock_flow
+from tradelens.sources.mart import publish
 from tradelens.sources.raw import SCHEMAS, conform, read_raw, schema_of
 
 
@@ -52,15 +53,18 @@ def start_stock_flow(
 ) -> StreamingQuery:
     """Start the stream: delivery files in ``source_dir``, FX rates from ``rates_base``.
 
-    The table in ``sink_dir`` is rewritten after each micro-batch.  With
-    ``available_now`` the query processes the files present and stops.
+    Each micro-batch publishes a new complete version of the table at ``sink_dir``
+    (``sources.mart.read_published`` reads the current one).  With ``available_now`` the
+    query processes the files present and stops.
     """
     rates = fill_fx_rates(read_raw(spark, rates_base, "fx_rates"))
     flow = stock_flow_stream(delivery_stream(spark, source_dir, watermark), rates, settings)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_dir)
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch holds the whole table (complete mode) and becomes its next version.
+        publish(batch, folder, table, version=f"batch-{batch_id:012d}")
 
-    writer = flow.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+    folder, table = sink_dir.rstrip("/").rsplit("/", 1)
+    writer = flow.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
