@@ -123,6 +123,7 @@ KEYS = {
     "bridge_invoice_delivery": ["invoice_id", "line_id", "order_id"],
     "dim_ships": ["ship_name"],
     "customer_month_overview": ["customer_id", "month"],
+    "net_movements": ["location_id", "item_id", "day"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]

@@ -30,6 +30,9 @@ class Settings:
     storage_fee_item: int = 1005
     vat_factor: float = 1.18
     handling_per_ton: float = 16.0
+    # The desk's own warehouses, and the own company's party id.
+    own_warehouses: tuple[int, ...] = (1144, 1411, 1367, 1366, 1289, 1101, 943)
+    own_company: int = 1
     # Shortage and storage accounts (receivers of adjustment deliveries).
     shortage_account: int = 950
     storage_account: int = 951

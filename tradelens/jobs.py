@@ -44,7 +44,7 @@ class Mart:
         self.settings = settings
         self.raw = RawTables(spark, base)
 
-    # Reference data and orders -------------------------------------------------------
+    # Master data and orders ----------------------------------------------------------
     @cached_property
     def rates(self) -> DataFrame:
         # One row per calendar day, read by most queries several times: computed once.
@@ -701,6 +701,12 @@ def inventory_days(spark: SparkSession, base: str, settings: Settings | None = N
     return INV.inventory_days(m.inventory, fact_inventory_activity(spark, base, settings), m.settings)
 
 
+def net_movements(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Daily net movement per item at third-party supply locations."""
+    m = _mart(spark, base, settings)
+    return INV.net_movements(fact_inventory_activity(spark, base, settings), m.raw.parties, m.settings)
+
+
 def stock_flow(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Tons in, tons out and movement value per location, item and month."""
     return INV.stock_flow(fact_inventory_activity(spark, base, settings))

@@ -292,3 +292,26 @@ def inventory_days(inventory: DataFrame, activity: DataFrame, settings: Settings
         "item_id", "location_id", F.col("ton_days").cast("decimal(18,4)"), F.col("tons_out").cast("decimal(18,4)"),
         ddiv(F.col("ton_days"), F.col("tons_out")).alias("days"),
     )
+
+
+def net_movements(activity: DataFrame, parties: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily net movement per item at third-party supply locations (terminals the desk does not own).
+
+    Their stock is not in the snapshots, so it is followed by its movements: tons in (purchase
+    and swap legs in) minus tons out (sales and swap legs out) per location, item and day.
+    The own company and the own warehouses are left out.
+    """
+    third = parties.where(
+        (norm_text(F.col("activity")) == "supply location")
+        & ~F.col("party_id").isin(*settings.own_warehouses, settings.own_company)
+    ).select(F.col("party_id").alias("location_id"))
+    legs = activity.join(third, "location_id", "left_semi")
+    t = F.col("movement_type")
+    g = legs.groupBy("location_id", "item_id", F.col("delivery_date").alias("day")).agg(
+        F.sum(F.when(t.isin(1, 3), F.col("tons")).otherwise(F.lit(0))).alias("tons_in"),
+        F.sum(F.when(t.isin(2, 4), F.col("tons")).otherwise(F.lit(0))).alias("tons_out"),
+    )
+    return g.select(
+        "location_id", "item_id", "day", F.col("tons_in").cast("decimal(18,4)"), F.col("tons_out").cast("decimal(18,4)"),
+        (F.col("tons_in") - F.col("tons_out")).cast("decimal(18,4)").alias("net_tons"),
+    )
