@@ -174,7 +174,7 @@ class Mart:
     def invoices(self) -> DataFrame:
         # One read of the ledger: reuse its checkpoint when another branch made one, else stay lazy.
         ledger = self.__dict__.get("shared_ledger", self.ledger)
-        return RC.invoice_totals(ledger, self.raw.invoice_lines)
+        return RC.invoice_totals(ledger)
 
     @cached_property
     def settlement(self) -> DataFrame:

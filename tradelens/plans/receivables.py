@@ -87,14 +87,17 @@ def apply_receipts(payments: DataFrame, settings: Settings = DEFAULT) -> DataFra
     )
 
 
-def invoice_totals(ledger: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Per live invoice: customer, dates and amount (net NIS plus VAT)."""
-    net = ledger.where(F.col("source") == "invoice").select("line_id", "amount_nis")
-    lines = invoice_lines.where(~F.coalesce(F.col("is_draft"), F.lit(False))).join(net, "line_id", "left")
+def invoice_totals(ledger: DataFrame) -> DataFrame:
+    """Per live invoice: customer, dates and amount (net NIS plus VAT), from the ledger's invoice rows.
+
+    The ledger carries each line's VAT and the invoice's due date, so the totals need no
+    second pass over the invoice lines.
+    """
+    lines = ledger.where(F.col("source") == "invoice")
     return lines.groupBy("invoice_id").agg(
         F.first("customer_id", ignorenulls=True).alias("customer_id"),
-        F.min("issue_date").alias("issue_date"),
-        F.min("due_date").alias("due_date"),
+        F.min("doc_date").alias("issue_date"),
+        F.min("invoice_due_date").alias("due_date"),
         (F.coalesce(F.sum("amount_nis"), F.lit(0)) + F.coalesce(F.sum("vat_amount"), F.lit(0))).alias("amount"),
     )
 

@@ -130,6 +130,8 @@ def sales_ledger(
         "action_code",
         "d_price",
         "d_item_id",
+        "vat_amount",
+        F.col("due_date").alias("invoice_due_date"),
     )
 
     order_dates = trade_orders.groupBy("order_id").agg(F.min("order_date").alias("_o_date"))
@@ -164,6 +166,8 @@ def sales_ledger(
         "action_code",
         F.col("price").alias("d_price"),
         F.col("item_id").alias("d_item_id"),
+        F.lit(None).cast("decimal(18,4)").alias("vat_amount"),
+        F.lit(None).cast("date").alias("invoice_due_date"),
     )
     ledger = invoice_part.unionByName(delivery_part)
     ledger = _with_warehouse_flag(ledger, parties, "sender_id")
