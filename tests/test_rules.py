@@ -573,3 +573,29 @@ def test_margin_by_term_averages(spark):
     assert got["CIF"]["margin_usd"] == pytest.approx((250 - 200) * 100)
     assert got["FOT"]["margin_usd"] == pytest.approx((280 - 220) * 50)
     assert got["Premium"]["margin_usd"] == pytest.approx((300 - 210) * 10)
+
+
+def test_distributed_dense_rank_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from tradelens.operators.ranking import dense_rank_desc
+
+    # Many distinct values, ties and nulls, spread over several range partitions.
+    df = spark.range(0, 3000).select(
+        F.col("id").alias("key"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise((F.col("id") * 7919 % 1201).cast("double")).alias("metric"),
+    )
+    # Keep the small range partitions apart so the per-partition offsets are exercised.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        ranked = dense_rank_desc(df, "metric")
+        got = {r["key"]: r["rank"] for r in ranked.collect()}
+        parts = df.select("metric").distinct().orderBy(F.col("metric").desc_nulls_last()).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(key, before)
+    want = {r["key"]: r["rank"] for r in df.withColumn(
+        "rank", F.dense_rank().over(Window.orderBy(F.col("metric").desc_nulls_last()))).collect()}
+    assert parts > 1
+    assert len(got) == 3000 and got == want

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradelens.config import DEFAULT, Settings
 from tradelens.functions.dates import month_start
 from tradelens.functions.numeric import ddiv, half_away, safe_div
+from tradelens.operators.ranking import dense_rank_desc
 from tradelens.operators.rates import currency_kind, to_usd, with_rates
 from tradelens.sources.raw import shape
 
@@ -229,7 +230,7 @@ def top_customers(book: DataFrame, customers: DataFrame, items: DataFrame, n: in
 def rank_customers(book: DataFrame, customers: DataFrame, criterion: str = "open", settings: Settings = DEFAULT) -> DataFrame:
     """Dense rank of parent customers by open tons, 12-month size or last order date.
 
-    The ranking window runs over one row per parent customer.
+    The rank is computed across partitions (``operators.ranking``), not in one window.
     """
     par = customers.select(F.col("customer_id").alias("receiver_id"), "parent_id")
     rows = book.join(par, "receiver_id", "left").withColumn(
@@ -244,6 +245,5 @@ def rank_customers(book: DataFrame, customers: DataFrame, criterion: str = "open
     else:
         raise ValueError(f"unknown criterion {criterion!r}")
     g = rows.groupBy("parent_id").agg(metric.cast("double").alias("metric"))
-    w = Window.orderBy(F.col("metric").desc_nulls_last())
-    return g.select("parent_id", "metric", F.dense_rank().over(w).cast("int").alias("rank"))
+    return dense_rank_desc(g, "metric").select("parent_id", "metric", "rank")
 
