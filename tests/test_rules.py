@@ -599,3 +599,25 @@ def test_distributed_dense_rank_matches_a_window(spark):
         "rank", F.dense_rank().over(Window.orderBy(F.col("metric").desc_nulls_last()))).collect()}
     assert parts > 1
     assert len(got) == 3000 and got == want
+
+
+def test_distributed_dense_rank_on_two_columns(spark):
+    from pyspark.sql import Window
+
+    from tradelens.operators.ranking import dense_rank
+
+    df = spark.range(0, 2000).select(
+        F.col("id").alias("key"),
+        F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise(F.date_add(F.lit(dt.date(2026, 1, 1)), (F.col("id") % 300).cast("int"))).alias("d"),
+        (F.col("id") % 7).alias("k"),
+    )
+    order = [F.col("d").desc_nulls_last(), F.col("k").asc()]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = {r["key"]: r["rank"] for r in dense_rank(df, ["d", "k"], order).collect()}
+    finally:
+        spark.conf.set(key, before)
+    want = {r["key"]: r["rank"] for r in df.withColumn("rank", F.dense_rank().over(Window.orderBy(*order))).collect()}
+    assert got == want

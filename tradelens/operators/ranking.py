@@ -10,25 +10,38 @@ value's position inside its own partition.  No task ever holds more than one par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.sources.mart import checkpoint_folder
 
 
-def dense_rank_desc(df: DataFrame, column: str, rank_col: str = "rank") -> DataFrame:
-    """``df`` with ``rank_col``: the dense rank of ``column``, highest first, nulls last."""
-    order = F.col(column).desc_nulls_last()
+def dense_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """``df`` with ``rank_col``: the dense rank of its ``keys`` values under ``order``.
+
+    ``order`` is a list of sort expressions over the key columns.
+    """
     if checkpoint_folder(df.sparkSession) is None:
         # Without a shared checkpoint folder the split could differ between two passes; rank in one window.
-        return df.withColumn(rank_col, F.dense_rank().over(Window.orderBy(order)).cast("int"))
-    values = df.select(column).distinct().orderBy(order).withColumn("_part", F.spark_partition_id())
+        return df.withColumn(rank_col, F.dense_rank().over(Window.orderBy(*order)).cast("int"))
+    values = df.select(*keys).distinct().orderBy(*order).withColumn("_part", F.spark_partition_id())
     values = values.checkpoint(eager=True)
     counts = values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_part").orderBy(order)
+    inside = Window.partitionBy("_part").orderBy(*order)
     ranked = values.join(F.broadcast(offsets), "_part").select(
-        column, (F.col("_offset") + F.row_number().over(inside)).cast("int").alias(rank_col)
+        *keys, (F.col("_offset") + F.row_number().over(inside)).cast("int").alias(rank_col)
     )
-    return df.join(ranked, df[column].eqNullSafe(ranked[column]), "left").drop(ranked[column])
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(ranked[k]) for k in keys])
+    out = df.join(ranked, cond, "left")
+    for k in keys:
+        out = out.drop(ranked[k])
+    return out
+
+
+def dense_rank_desc(df: DataFrame, column: str, rank_col: str = "rank") -> DataFrame:
+    """``df`` with ``rank_col``: the dense rank of ``column``, highest first, nulls last."""
+    return dense_rank(df, [column], [F.col(column).desc_nulls_last()], rank_col)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradelens.config import DEFAULT, Settings
 from tradelens.functions.dates import month_start, shift_months_keep_end, week_start_sunday, working_weight
 from tradelens.operators.links import is_purchase_id, norm_text
+from tradelens.operators.ranking import dense_rank
 from tradelens.operators.versions import top_snapshot_version
 
 
@@ -137,10 +138,10 @@ def dim_purchase_orders(links: DataFrame, purchase_lines: DataFrame, deliveries:
     ships = purchase_lines.groupBy("purchase_id").agg(F.max("ship_name").alias("ship_name"))
     first = purchase_deliveries(deliveries, settings).groupBy("purchase_id").agg(F.min("delivery_date").alias("first_delivery_date"))
     out = ids.join(ships, "purchase_id", "left").join(first, "purchase_id", "left")
-    w = Window.orderBy(F.col("first_delivery_date").desc_nulls_last(), F.col("purchase_id").asc())
-    return out.select(
-        "purchase_id", "ship_name", "first_delivery_date", F.dense_rank().over(w).cast("int").alias("recency_rank")
-    )
+    # Ranked across partitions: purchase orders grow with the data.
+    order = [F.col("first_delivery_date").desc_nulls_last(), F.col("purchase_id").asc()]
+    ranked = dense_rank(out, ["first_delivery_date", "purchase_id"], order, "recency_rank")
+    return ranked.select("purchase_id", "ship_name", "first_delivery_date", "recency_rank")
 
 
 def bridge_delivery_purchase(links: DataFrame, expense_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:
