@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.staging import per_process
+from tradelens.llm.words import MARKS, WordIds
 
 CACHED_STATES = 150_000
-CACHED_WORDS = 300_000
 #: The pattern that splits text before the merges apply, as the vocabulary's publisher gives it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -69,10 +69,10 @@ class Transducer:
                 node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
             self.ends[node] = rank
         self.edges: dict[int, tuple] = {}
-        self.agree: dict[int, bool] = {}
         self.forget()
 
     def forget(self) -> None:
+        self.agree: dict[int, bool] = {}
         self.states = [(self.START,)]
         self.numbers = {(self.START,): 0}
         self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state * 256 + byte
@@ -149,7 +149,8 @@ class TextEncoder:
         self.split = regex.compile(SPLIT)
         # A blank before white space or the end belongs to a run of white space, not to a word.
         self.run = regex.compile(r" (?:[\s\x1c-\x1f]|$)")
-        self.known: dict[str, bytes] = {}
+        led = lambda words: [self.pieces(" " + w) for w in words]
+        self.words = WordIds(led, {m: self.pieces(m) for m in MARKS}, words=300_000, stems=400_000)
 
     def pieces(self, text: str) -> bytes:
         encode = self.transducer.encode
@@ -165,12 +166,7 @@ class TextEncoder:
             units = regex.split(r"(?<=[^\s]) (?=[^\s])", text)
         else:
             units = text.split(" ")
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for unit in set(units[1:]).difference(known):
-            known[unit] = self.pieces(" " + unit)
-        return self.pieces(units[0]) + b"".join(map(known.__getitem__, units[1:]))
+        return self.pieces(units[0]) + self.words(units[1:])
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:

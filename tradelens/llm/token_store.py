@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradelens.llm.staging import partitions, per_process
+from tradelens.llm.words import MARKS, WordIds
 
 STORE_SCHEMA = (
     "shard int, shard_start long, n_tokens long, width int, doc_ids array<long>, ids binary, bounds binary"
 )
 SAMPLE = 256  # every so many boundaries, the select structure keeps a position
-CACHED_WORDS = 400_000
 
 
 class EliasFano:
@@ -93,36 +93,41 @@ class EliasFano:
         return ((ones - np.arange(self.n)) << self.low_bits) + self._low(0, self.n)
 
 
-def word_encoder(tokenizer_json: str, dtype: str):
-    """A function from a list of texts to their ids as bytes.
+def word_encoder(tokenizer_json: str, dtype: str) -> WordIds:
+    """Ids of words by a tokenizer that ignores case and white space and marks the end of each word.
 
-    White space never lies inside a token of such a tokenizer, so each distinct word is
-    encoded once and its ids are looked up afterwards.
+    Words of letters are encoded many at a time, and told apart by the tokens that end a word.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            # The pieces between blanks; other white space stays inside a piece and does no harm.
-            words = text.replace("\n", " ").split(" ")
-            if new := list(set(words).difference(known)):
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for word, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(got.ids, dtype=dtype).tobytes()
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
-
-    return encode
+    ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def one_by_one(words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype=dtype).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        letters = [w for w in words if w.isalpha()]
+        lines = [letters[i : i + 64] for i in range(0, len(letters), 64)]
+        found = {}
+        for line, got in zip(lines, tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(got.ids, dtype=dtype)
+            cuts = np.flatnonzero(ends[ids]) + 1
+            if len(cuts) == len(line):  # else some letter is none to the tokenizer
+                data, cuts = ids.tobytes(), (cuts * ids.itemsize).tolist()
+                found.update(zip(line, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, one_by_one(rest)))
+        return [found[w] for w in words]
+
+    # Other alphabets have rules of their own for small letters.
+    return WordIds(encode, dict(zip(MARKS, one_by_one(list(MARKS)))), fold=lambda w: w.lower() if w.isascii() else w)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 20) -> None:
     """Encode ``text`` of ``docs`` (doc_id, text) and write a token store to ``folder``.
 
-    ``tokenizer_file`` is read here, on the driver, and may split words only at white space.
+    ``tokenizer_file`` is read here, on the driver; it must end words with ``</w>`` and ignore case
+    and white space.
     Each document's ids end with ``end_id``.  A null text counts as empty; a null doc_id comes
     first; rows that repeat a doc_id are kept one after the other.  Other columns are ignored.
     """
@@ -148,7 +153,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
             for lo in range(0, batch.num_rows, 256):
                 piece = batch.slice(lo, 256)
                 doc_ids += piece.column(0).to_pylist()
-                new = [ids + end for ids in encode(piece.column(1).to_pylist())]
+                new = [encode(t.replace("\n", " ").split(" ")) + end for t in piece.column(1).to_pylist()]
                 parts += new
                 size += sum(map(len, new))
                 if size >= block_tokens * width:
