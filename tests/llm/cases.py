@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 WORDS = "grain feed barley maize wheat corn soy meal ship port dock silo truck the of and to in".split()
-ODD_TEXTS = [None, "", " ", "\n\t", "one", "one two", "é ü 漢字 🙂", "a\x0bb\x0cc d", "x" * 900, "ab " * 500, "  two  blanks \n", "don't 123!?"]
+ODD_TEXTS = [None, "", " ", "\n\t", "one", "one two", "é ü 漢字 🙂", "a\x0bb\x0cc d", "İ, क़, Ω. K.", "x" * 900, "ab " * 500, "  two  blanks \n", "don't 123!?"]
 
 
 def sentence(rng: random.Random, n: int) -> str:

@@ -34,8 +34,8 @@ class WordIds:
             new = set(words)
         parts = []
         for word in new:
-            # A letter that Unicode composes anew may leave an accent, which would join the mark.
-            marked = word[-1:] in self.marks and word[:-1].isalpha() and is_normalized("NFC", word)
+            # Some letters leave a loose accent when composed anew or made small, which would join the mark.
+            marked = word[-1:] in self.marks and (small := word[:-1].lower()).isalpha() and is_normalized("NFC", small)
             parts.append((word, self.fold(word[:-1] if marked else word), self.marks[word[-1]] if marked else b""))
         if len(self.stems) > self.most_stems:
             self.stems.clear()
