@@ -22,6 +22,7 @@ from tradelens.plans import purchases as PU
 from tradelens.plans import receivables as RC
 from tradelens.plans import sales as S
 from tradelens.plans import targets as T
+from tradelens.sources.raw import drop_repeated_rows
 
 
 def rows(df, *cols, order=None):
@@ -535,17 +536,45 @@ def test_gross_profit_by_customer_and_year(spark):
         {"rate_date": day("2025-06-01"), "usd_rate": 3.5, "eur_rate": 4},
         {"rate_date": day("2026-06-01"), "usd_rate": 4.0, "eur_rate": 4},
     ]))
+    sales = spark.createDataFrame(
+        [(10, 1, dt.date(2025, 6, 1), 1000.0), (10, 2, dt.date(2026, 6, 1), 2000.0), (10, 3, dt.date(2026, 6, 1), -500.0)],
+        "customer_id bigint, delivery_id bigint, delivery_date date, amount_usd double")
+    # Delivery 2 was taken from two purchases and also left a warehouse; its revenue counts once.
     gain = spark.createDataFrame(
-        [(10, dt.date(2025, 6, 1), 1000.0, 100.0), (10, dt.date(2026, 6, 1), 2000.0, 300.0),
-         (10, dt.date(2026, 6, 1), -500.0, None)],
-        "customer_id bigint, delivery_date date, revenue_usd double, gain_total double")
-    got = {r["year"]: r.asDict() for r in G.gross_profit(gain, rates).collect()}
+        [(1, "direct", 7, 100.0), (2, "direct", 7, 200.0), (2, "direct", 8, 400.0), (2, "warehouse", None, 999.0)],
+        "delivery_id bigint, branch string, purchase_id bigint, gain_total double")
+    got = {r["year"]: r.asDict() for r in G.gross_profit(sales, gain, rates).collect()}
     assert float(got[2025]["profit_nis"]) == 350.0 and got[2025]["change_nis"] is None
-    assert float(got[2026]["sales_nis"]) == 6000.0 and float(got[2026]["profit_nis"]) == 1200.0
-    assert got[2026]["margin"] == pytest.approx(0.2)
+    assert float(got[2026]["sales_nis"]) == 8000.0 and float(got[2026]["profit_nis"]) == 1200.0
+    assert float(got[2026]["uncosted_nis"]) == -2000.0
+    assert got[2026]["margin"] == pytest.approx(0.15)
     assert float(got[2026]["change_nis"]) == 850.0
 
 
+def test_rows_that_differ_only_in_which_column_is_null_are_no_repeats(spark):
+    rows = spark.createDataFrame([(1, None, 50), (1, 50, None), (1, 50, None)], "a int, b int, c int")
+    assert sorted(map(str, drop_repeated_rows(rows).collect())) == ["Row(a=1, b=50, c=None)", "Row(a=1, b=None, c=50)"]
+
+
+def test_half_received_purchase_keeps_its_price_per_ton(spark):
+    orders = spark.createDataFrame([], "item_id long, supply_date date, open_tons double, tons double, value_usd double, status int, "
+                                       "remaining_tons double, basis_tons double, flat_tons double, supplied_tons double")
+    line = [(1100, day("2027-01-05"), 10, 1000.0, 400.0, 100.0, 80000.0)]
+    lines = spark.createDataFrame(line, "item_id long, supply_from date, status int, tons double, balance_tons double, basis_tons double, value_usd double")
+    for book, tons in (("total", 400.0), ("basis", 100.0)):
+        row = PO._book_months(orders, lines, book, DEFAULT).first()
+        assert row["purchases"] == tons and row["purchase_value"] / tons == pytest.approx(200.0)
+
+
+def test_warehouse_gain_rounds_decimals_half_up(spark):
+    sale = [(1, 1100, day("2026-03-01"), D("429.4050"), D("10"), D("1"), 5, 11, False)]
+    sales = spark.createDataFrame(sale, "delivery_id long, item_id long, delivery_date date, total_price decimal(18,4), "
+                                        "item_tons decimal(18,4), revenue_usd decimal(18,4), customer_id long, action_code int, is_adjustment boolean")
+    prices = spark.createDataFrame([(1100, day("2026-03-01"), D("378.8500"))], "item_id long, month date, price decimal(18,4)")
+    items = spark.createDataFrame([(1100, 0)], "item_id long, master_id long")
+    assert G.warehouse_gain(sales, prices, items).first()["gain_per_ton"] == D("34.56")
+
+
 def test_fact_allocations_pending_and_open(spark):
     waiting = table(spark, "deliveries", [
         {"delivery_id": 1, "item_id": 1100, "sender_id": 1144, "delivery_date": day("2026-12-01"), "tons": 25, "action_code": 1},

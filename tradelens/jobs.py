@@ -31,8 +31,8 @@ from tradelens.plans import purchases as PU
 from tradelens.plans import receivables as RC
 from tradelens.plans import sales as S
 from tradelens.plans import targets as T
-from tradelens.sources.mart import mart_folder, materialize, publish, stamp_column
-from tradelens.sources.raw import RawTables, shape
+from tradelens.sources.mart import mart_folder, materialize, publish, query_folder, stamp_column
+from tradelens.sources.raw import RawTables, read_raw, shape
 
 
 class Mart:
@@ -52,7 +52,7 @@ class Mart:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return V.latest_order_versions(self.raw.trade_orders, distinct=False)
+        return V.latest_order_versions(read_raw(self.raw.spark, self.raw.base, "trade_orders", dedup=False))
 
     @cached_property
     def latest_flat(self) -> DataFrame:
@@ -320,7 +320,7 @@ def warehouse_sales(spark: SparkSession, base: str, settings: Settings | None =
 
 def direct_gain(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Gain of sales taken from an import against the purchase's CIF or FOT landed cost."""
-    return _mart(spark, base, settings).direct(False).select(
+    return _mart(spark, base, settings).direct(True).select(
         "delivery_id", "purchase_id", "customer_id", "item_id", "delivery_date", "tons", "revenue_usd",
         "cost_per_ton", "gain_per_ton", "gain_total",
     )
@@ -363,9 +363,9 @@ def purchase_valuation(spark: SparkSession, base: str, settings: Settings | None
 
 
 def fact_sales(spark: SparkSession, base: str, settings: Settings | None = None, out: str | None = None) -> DataFrame:
-    """The sales ledger, published to the mart folder and read back."""
+    """The sales ledger, published beside the mart and read back."""
     m = _mart(spark, base, settings)
-    return publish(S.fact_sales(m.ledger), mart_folder(spark, base, out), "fact_sales")
+    return publish(S.fact_sales(m.ledger), query_folder(spark, base, out), "fact_sales")
 
 
 def fact_orders(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
@@ -393,9 +393,9 @@ def fact_purchase_income(spark: SparkSession, base: str, settings: Settings | No
 
 
 def fact_gain(spark: SparkSession, base: str, settings: Settings | None = None, out: str | None = None) -> DataFrame:
-    """Gain per sold ton (direct and warehouse branches), published to the mart folder."""
+    """Gain per sold ton (direct and warehouse branches), published beside the mart."""
     m = _mart(spark, base, settings)
-    return publish(shape(m.gain, G.FACT_GAIN_COLUMNS), mart_folder(spark, base, out), "fact_gain")
+    return publish(shape(m.gain, G.FACT_GAIN_COLUMNS), query_folder(spark, base, out), "fact_gain")
 
 
 def fact_receivables(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
@@ -807,7 +807,7 @@ def customer_price_gap(spark: SparkSession, base: str, settings: Settings | None
 def gross_profit(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Sales minus cost per customer and year in NIS, margin and change on last year."""
     m = _mart(spark, base, settings)
-    return G.gross_profit(m.gain, m.rates)
+    return G.gross_profit(m.ledger, m.gain, m.rates)
 
 
 # ---------------------------------------------------------------------------------
@@ -846,7 +846,7 @@ def credit_headroom(spark: SparkSession, base: str, settings: Settings | None =
 def debt_history(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Debt outstanding on each month end per customer."""
     m = _mart(spark, base, settings)
-    return RC.debt_history(m.invoices, m.applied, m.settings)
+    return RC.debt_history(m.invoices, m.applied, m.raw.payments, m.settings)
 
 
 def customer_days(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:

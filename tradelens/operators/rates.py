@@ -74,4 +74,5 @@ def convert_currency(deliveries: DataFrame, filled_rates: DataFrame) -> DataFram
     """Delivery values (price x tons) in USD and NIS at the filled rates of the delivery date."""
     d = deliveries.withColumn("value", F.col("price") * F.col("tons"))
     out = convert_values(d, filled_rates, "delivery_date", F.col("value"))
-    return out.select("delivery_id", "delivery_date", "currency", "value", "value_usd", "value_nis")
+    values = [F.col(c).cast("decimal(18,4)").alias(c) for c in ("value", "value_usd", "value_nis")]
+    return out.select("delivery_id", "delivery_date", "currency", *values)

@@ -24,11 +24,12 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str], kee
 def latest_order_versions(trade_orders: DataFrame, distinct: bool = True) -> DataFrame:
     """Current price version of each sales order; every version tied on both keys is kept.
 
-    Exact repeat rows count once; pass ``distinct=False`` when the input is already free
-    of repeats (as raw tables read by ``sources.raw`` are), to save a shuffle.
+    Exact repeat rows count once.  They are removed among the latest versions, whose rows are
+    already together by order, so the table is shuffled once.  Pass ``distinct=False`` when the
+    input has no repeats.
     """
-    rows = trade_orders.dropDuplicates() if distinct else trade_orders
-    return latest_version(rows, ["order_id"], ["version_date", "day_version"])
+    latest = latest_version(trade_orders, ["order_id"], ["version_date", "day_version"])
+    return latest.dropDuplicates() if distinct else latest
 
 
 def top_snapshot_version(stock: DataFrame) -> DataFrame:

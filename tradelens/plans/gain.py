@@ -7,6 +7,8 @@ handling plus the month's stock price of the item (or of its master product).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def warehouse_gain(wh_sales: DataFrame, month_prices: DataFrame, items: DataFram
     ).withColumn("month", month_start("delivery_date"))
     mp = month_prices.select(F.col("item_id").alias("_price_item"), "month", F.col("price").alias("month_price"))
     rows = rows.join(mp, ["_price_item", "month"], "left")
-    raw_gain = half_away(F.col("total_price") - (F.lit(settings.handling_per_ton) + F.col("month_price")), 2)
+    raw_gain = half_away(F.col("total_price") - (F.lit(Decimal(str(settings.handling_per_ton))) + F.col("month_price")), 2)
     gain = F.when(F.col("is_adjustment"), F.lit(0)).when(F.col("month_price").isNotNull(), raw_gain)
     rows = rows.withColumn("gain_per_ton", gain.cast("decimal(18,2)"))
     rows = rows.withColumn(
@@ -136,7 +138,7 @@ def fact_gain(direct: DataFrame, warehouse: DataFrame, settings: Settings = DEFA
         "delivery_date",
         "tons",
         "revenue_usd",
-        (F.lit(settings.handling_per_ton) + F.col("month_price")).cast("decimal(18,4)").alias("cost_per_ton"),
+        (F.lit(Decimal(str(settings.handling_per_ton))) + F.col("month_price")).cast("decimal(18,4)").alias("cost_per_ton"),
         F.col("gain_per_ton").cast("decimal(18,4)"),
         F.col("gain_total").cast("decimal(18,2)"),
         "action_code",
@@ -230,7 +232,7 @@ def shortage_analysis(classified: DataFrame, landed: DataFrame, purchase_lines:
             tons_of(purchase).alias("purchased_tons"),
         )
     )
-    item_of = purchase_lines.groupBy("purchase_id").agg(F.min("item_id").alias("item_id"))
+    item_of = purchase_lines.select("purchase_id", "item_id").distinct()
     cif = (
         landed.join(item_of, "purchase_id")
         .groupBy("item_id", F.year("value_date").alias("year"))
@@ -249,22 +251,29 @@ def shortage_analysis(classified: DataFrame, landed: DataFrame, purchase_lines:
     )
 
 
-def gross_profit(gain: DataFrame, rates: DataFrame) -> DataFrame:
+def gross_profit(sales: DataFrame, gain: DataFrame, rates: DataFrame) -> DataFrame:
     """Costed sales minus their cost per customer and year, in NIS, with margin and change.
 
-    Revenue and cost come from the gain table (so only costed sales count), converted to
-    NIS at the filled USD rate of the delivery date.  margin = profit / |sales|; change is
-    the profit against the customer's previous year.
+    Revenue is that of the sales ledger, each line once.  A delivery has one gain: that
+    against its purchases, the mean of several, else that against stock.  Sales without a
+    known cost stand apart in uncosted_nis.  USD amounts convert at the filled rate of the
+    delivery date.  margin = profit / |sales|; change is the profit against the year before.
     """
     from tradelens.operators.rates import with_rates
 
-    g = with_rates(gain, rates, "delivery_date", "_gp")
-    usd = F.col("_gp_usd")
-    g = g.withColumn("_sales", F.col("revenue_usd") * usd).withColumn(
-        "_cost", (F.col("revenue_usd") - F.coalesce(F.col("gain_total"), F.lit(0))) * usd
+    by_purchase = gain.groupBy("delivery_id", "branch", "purchase_id").agg(F.sum("gain_total").alias("_gain"))
+    gains = by_purchase.groupBy("delivery_id").agg(
+        F.coalesce(
+            F.avg(F.when(F.col("branch") == "direct", F.col("_gain"))), F.avg(F.when(F.col("branch") != "direct", F.col("_gain")))
+        ).alias("_gain")
     )
+    g = sales.groupBy("customer_id", "delivery_id", "delivery_date").agg(F.sum("amount_usd").alias("revenue_usd"))
+    g = with_rates(g.join(gains, "delivery_id", "left"), rates, "delivery_date", "_gp")
+    revenue, costed = F.col("revenue_usd") * F.col("_gp_usd"), F.col("_gain").isNotNull()
+    g = g.withColumn("_sales", F.when(costed, revenue)).withColumn("_uncosted", F.when(~costed, revenue))
+    g = g.withColumn("_cost", (F.col("revenue_usd") - F.col("_gain")) * F.col("_gp_usd"))
     y = g.groupBy("customer_id", F.year("delivery_date").alias("year")).agg(
-        F.sum("_sales").alias("sales_nis"), F.sum("_cost").alias("cost_nis")
+        F.sum("_sales").alias("sales_nis"), F.sum("_cost").alias("cost_nis"), F.sum("_uncosted").alias("uncosted_nis")
     )
     y = y.withColumn("profit_nis", F.col("sales_nis") - F.col("cost_nis"))
     prev = y.select("customer_id", (F.col("year") + 1).alias("year"), F.col("profit_nis").alias("_prior"))
@@ -275,6 +284,7 @@ def gross_profit(gain: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("sales_nis").cast("decimal(18,4)"),
         F.col("cost_nis").cast("decimal(18,4)"),
         F.col("profit_nis").cast("decimal(18,4)"),
+        F.col("uncosted_nis").cast("decimal(18,4)"),
         ddiv(F.col("profit_nis"), F.abs(F.col("sales_nis"))).alias("margin"),
         (F.col("profit_nis") - F.col("_prior")).cast("decimal(18,4)").alias("change_nis"),
     )

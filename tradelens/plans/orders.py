@@ -118,7 +118,7 @@ def weighted_price(book: DataFrame, price: str = "deal", book_kind: str = "total
     value = {"deal": F.col("value_usd"), "cf": F.col("value_cf_usd"), "fot": F.col("value_fot_usd")}[price]
     share = F.lit(1) if book_kind == "total" else safe_div(tons, F.col("tons"))
     rows = rows.withColumn("_t", tons).withColumn("_v", value * share)
-    g = rows.where(F.col("supply_date").isNotNull()).groupBy("item_id", month_start("supply_date").alias("month")).agg(
+    g = rows.groupBy("item_id", month_start("supply_date").alias("month")).agg(
         F.sum("_t").alias("tons"), F.sum("_v").alias("_value")
     )
     return g.select(

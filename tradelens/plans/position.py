@@ -36,7 +36,8 @@ def _book_months(latest_flat: DataFrame, purchase_flat: DataFrame, book: str, se
         F.lit(0).alias("sales"),
         F.lit(0).alias("sales_value"),
         F.col("open_tons").alias("purchases"),
-        (F.col("value_usd") * F.try_divide(F.col("open_tons"), F.col("tons"))).alias("purchase_value"),
+        # The value of an open line covers its balance, of which the book takes its part.
+        (F.col("value_usd") * F.try_divide(F.col("open_tons"), F.col("balance_tons"))).alias("purchase_value"),
     )
     return s.unionByName(p).groupBy("item_id", "month").agg(
         F.sum("sales").alias("sales"),

@@ -195,11 +195,7 @@ def fact_purchase_income(expense_lines: DataFrame, rates: DataFrame) -> DataFram
     kind = currency_kind(F.col("currency"))
     rate_ok = F.col("doc_rate") > 0
     nis_doc = F.when(kind == "NIS", F.col("amount")).otherwise(F.col("amount") * F.col("doc_rate"))
-    usd_doc = (
-        F.when(kind == "USD", F.col("amount"))
-        .when(kind == "NIS", safe_div(F.col("amount"), F.col("doc_rate")))
-        .otherwise(safe_div(F.col("amount") * F.col("doc_rate"), F.col("_in_usd")))
-    )
+    usd_doc = safe_div(nis_doc, F.col("_in_usd"))
     u, e = F.col("_in_usd"), F.col("_in_eur")
     nis_day = F.when(kind == "USD", F.col("amount") * u).when(kind == "EUR", F.col("amount") * e).otherwise(F.col("amount"))
     usd_day = (
@@ -326,7 +322,7 @@ def purchase_kpis(purchase_orders: DataFrame) -> DataFrame:
 
 def expense_breakdown(expenses: DataFrame, landed: DataFrame) -> DataFrame:
     """Cost and cost per goods ton by purchase order and P&L class, and cost net of recharges."""
-    e = expenses.where(F.col("part").isin("cost", "recharge") & F.col("purchase_id").isNotNull())
+    e = expenses.where(F.col("part").isin("cost", "recharge"))
     g = e.groupBy("purchase_id", "pnl_class").agg(
         F.sum("amount_usd").alias("amount_usd"),
         F.sum(F.when(F.col("part") == "cost", F.col("amount_usd")).otherwise(F.lit(0))).alias("_cost"),

@@ -221,7 +221,7 @@ def credit_headroom(receivables: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def debt_history(invoices: DataFrame, applied: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def debt_history(invoices: DataFrame, applied: DataFrame, payments: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Debt outstanding at each month end per customer, never below 0 per invoice.
 
     Built from events, so its size follows invoices and payments, not invoices times the
@@ -230,7 +230,7 @@ def debt_history(invoices: DataFrame, applied: DataFrame, settings: Settings = D
     change at each such month is summed per customer and month; a running sum over each
     customer's month grid (at most the calendar's months) gives the debt.  Grouping by
     customer and month before the running sum bounds every window, however many invoices
-    one customer holds.
+    one customer holds.  Post-dated cheques that name no invoice count in full from their issue.
     """
     first_end = F.last_day(F.lit(settings.calendar_start))
     last_end = F.last_day(F.lit(settings.as_of))
@@ -255,6 +255,13 @@ def debt_history(invoices: DataFrame, applied: DataFrame, settings: Settings = D
     events = events.withColumn("_bal", bal)
     events = events.withColumn("_change", F.col("_bal") - F.coalesce(F.lag("_bal").over(w), F.lit(0)))
     changes = events.groupBy("customer_id", "month_end").agg(F.sum("_change").alias("_change"))
+    cheques = payments.where(
+        F.col("invoice_id").isNull()
+        & (norm_text(F.col("method")) == "cheque")
+        & (F.col("due_date") >= F.lit(settings.as_of))
+        & (F.col("issue_date") <= F.lit(settings.as_of))
+    ).select("customer_id", F.greatest(F.last_day("issue_date"), first_end).alias("month_end"), F.col("amount").alias("_change"))
+    changes = changes.unionByName(cheques).groupBy("customer_id", "month_end").agg(F.sum("_change").alias("_change"))
     firsts = changes.groupBy("customer_id").agg(F.min("month_end").alias("_first"))
     months = F.sequence(F.trunc("_first", "month"), F.trunc(last_end, "month"), F.expr("interval 1 month"))
     grid = firsts.select("customer_id", F.explode(months).alias("_m")).select(

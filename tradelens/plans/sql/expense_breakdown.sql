@@ -138,5 +138,5 @@ SELECT e.purchase_id, e.pnl_class, CAST(sum(e.amount_usd) AS DECIMAL(18,4)) AS a
        sum(e.amount_usd)::DOUBLE / NULLIF(max(l.goods_tons), 0) AS per_ton,
        CAST(sum(CASE WHEN part = 'cost' THEN e.amount_usd ELSE 0 END) - sum(CASE WHEN part = 'recharge' THEN -e.amount_usd ELSE 0 END) AS DECIMAL(18,4)) AS net_of_recharge
 FROM fpe e LEFT JOIN landed2 l USING (purchase_id)
-WHERE part IN ('cost', 'recharge') AND e.purchase_id IS NOT NULL
+WHERE part IN ('cost', 'recharge')
 GROUP BY e.purchase_id, e.pnl_class

@@ -38,6 +38,11 @@ def mart_folder(spark: SparkSession, base: str, out: str | None = None) -> str:
     return f"{shared_folder(spark)}/tradelens_mart/{tag}"
 
 
+def query_folder(spark: SparkSession, base: str, out: str | None = None) -> str:
+    """Folder of tables that single queries publish, apart from the mart's stamped tables."""
+    return out.rstrip("/") if out else f"{mart_folder(spark, base)}_queries"
+
+
 def new_version() -> str:
     """A version folder name that sorts by creation time and never repeats."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import _parse_datatype_string
 
 MONEY = "decimal(18,4)"
 
@@ -122,20 +122,6 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*cols)
 
 
-# File schemas seen in this process, so later reads of a path skip the footer inference.
-# Files are still listed on every read; only the column types are remembered.
-_FILE_SCHEMAS: dict[str, StructType] = {}
-
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    known = _FILE_SCHEMAS.get(path)
-    if known is not None:
-        return spark.read.schema(known).parquet(path)
-    df = spark.read.parquet(path)
-    _FILE_SCHEMAS[path] = df.schema
-    return df
-
-
 def shape(df: DataFrame, ddl: str) -> DataFrame:
     """Project a result to its published columns and types (strict casts)."""
     schema = _parse_datatype_string(ddl)
@@ -143,16 +129,8 @@ def shape(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def drop_repeated_rows(df: DataFrame) -> DataFrame:
-    """Keep one of each set of exactly equal rows.
-
-    Rows are keyed by a fingerprint of every column (two independent 64- and 32-bit
-    hashes), so the de-duplication shuffles the fingerprint and only the columns the query
-    goes on to use, instead of every column of the table (a whole-row distinct would also
-    stop Spark from pruning columns below it).
-    """
-    cols = [F.col(c) for c in df.columns]
-    keyed = df.withColumn("_row_fp1", F.xxhash64(*cols)).withColumn("_row_fp2", F.hash(*cols))
-    return keyed.dropDuplicates(["_row_fp1", "_row_fp2"]).drop("_row_fp1", "_row_fp2")
+    """Keep one of each set of exactly equal rows; nulls equal nulls in the same column only."""
+    return df.dropDuplicates()
 
 
 def read_raw(spark: SparkSession, base: str, name: str, dedup: bool = True, where: Column | None = None) -> DataFrame:
@@ -162,7 +140,7 @@ def read_raw(spark: SparkSession, base: str, name: str, dedup: bool = True, wher
     filtering first keeps the same rows, and it lets the predicate reach the Parquet scan
     (a filter on a non-key column cannot move below a keyed de-duplication).
     """
-    df = conform(_read_parquet(spark, f"{base.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
+    df = conform(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
     if where is not None:
         df = df.where(where)
     if not dedup:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelens.config import DEFAULT, Settings
 from tradelens.operators.rates import fill_fx_rates
 from tradelens.plans.inventory import fact_inventory_activity, stock_flow
-from tradelens.sources.mart import publish
+from tradelens.sources.mart import new_version, publish
 from tradelens.sources.raw import SCHEMAS, conform, read_raw, schema_of
 
 
@@ -61,8 +61,9 @@ def start_stock_flow(
     flow = stock_flow_stream(delivery_stream(spark, source_dir, watermark), rates, settings)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch holds the whole table (complete mode) and becomes its next version.
-        publish(batch, folder, table, version=f"batch-{batch_id:012d}")
+        # Each micro-batch holds the whole table (complete mode) and becomes its next version; one that
+        # is run again after a stop adds a version of the same batch.
+        publish(batch, folder, table, version=f"batch-{batch_id:012d}-{new_version()}")
 
     folder, table = sink_dir.rstrip("/").rsplit("/", 1)
     writer = flow.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish_batch)
