@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.staging import per_process
 from tradelens.llm.words import MARKS, WordIds
 
-CACHED_STATES = 150_000
+CACHED_STATES = 200_000
 #: The pattern that splits text before the merges apply, as the vocabulary's publisher gives it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -96,14 +96,15 @@ class Transducer:
 
     def arc(self, key: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens written on the way; made on first use."""
-        byte, guesses, agree = key & 255, [], self.agree
+        byte, guesses, agree, children, ends = key & 255, [], self.agree, self.children, self.ends
         for held, last, node in self.states[key >> 8]:
-            node = self.children.get(node << 8 | byte)
-            if node is None:
+            arc = node << 8 | byte
+            if arc not in children:
                 continue
+            node = children[arc]
             guesses.append((held, last, node))
-            token = self.ends.get(node)
-            if token is not None:
+            if node in ends:
+                token = ends[node]
                 pair = last << 32 | token
                 ok = agree.get(pair)
                 if ok is None:
@@ -111,9 +112,10 @@ class Transducer:
                 if ok:
                     guesses.append(((*held, token), token, 0))
         written = guesses[0][0]
-        for held, _, _ in guesses:
-            while held[: len(written)] != written:
-                written = written[:-1]
+        if written:
+            for held, _, _ in guesses:
+                while held[: len(written)] != written:
+                    written = written[:-1]
         if written:
             guesses = [(held[len(written) :], last, node) for held, last, node in guesses]
         state = tuple(guesses)
@@ -150,7 +152,7 @@ class TextEncoder:
         # A blank before white space or the end belongs to a run of white space, not to a word.
         self.run = regex.compile(r" (?:[\s\x1c-\x1f]|$)")
         led = lambda words: [self.pieces(" " + w) for w in words]
-        self.words = WordIds(led, {m: self.pieces(m) for m in MARKS}, words=300_000, stems=400_000)
+        self.words = WordIds(led, {m: self.pieces(m) for m in MARKS}, words=400_000, stems=1_000_000)
 
     def pieces(self, text: str) -> bytes:
         encode = self.transducer.encode

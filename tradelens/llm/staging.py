@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 import uuid
 from types import SimpleNamespace
@@ -39,5 +40,7 @@ def per_process(key, make):
     """
     kept = vars(sys.modules.setdefault("_tradelens_worker_objects", SimpleNamespace()))
     if key not in kept:
+        # Such objects are large caches without cycles, which the collector would search again and again.
+        gc.disable()
         kept[key] = make()
     return kept[key]
