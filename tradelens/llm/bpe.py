@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.staging import per_process
 from tradelens.llm.words import MARKS, WordIds
 
-CACHED_STATES = 200_000
+CACHED_STATES = 150_000
 #: The pattern that splits text before the merges apply, as the vocabulary's publisher gives it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -152,7 +152,7 @@ class TextEncoder:
         # A blank before white space or the end belongs to a run of white space, not to a word.
         self.run = regex.compile(r" (?:[\s\x1c-\x1f]|$)")
         led = lambda words: [self.pieces(" " + w) for w in words]
-        self.words = WordIds(led, {m: self.pieces(m) for m in MARKS}, words=400_000, stems=1_000_000)
+        self.words = WordIds(led, {m: self.pieces(m) for m in MARKS}, words=250_000, stems=400_000)
 
     def pieces(self, text: str) -> bytes:
         encode = self.transducer.encode
