@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import filterfalse
 from unicodedata import is_normalized
 
 MARKS = ",."
@@ -17,14 +18,14 @@ class WordIds:
     kept, up to a number of each; what has been dropped is encoded again when it comes back.
     """
 
-    def __init__(self, encode: Callable, marks: dict[str, bytes], fold: Callable = str, words: int = 500_000, stems: int = 1_200_000):
+    def __init__(self, encode: Callable, marks: dict[str, bytes], fold: Callable = str, words: int = 1_200_000, stems: int = 1_000_000):
         self.encode, self.marks, self.fold = encode, marks, fold
         self.most_words, self.most_stems = words, stems
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
     def __call__(self, words: list[str]) -> bytes:
-        if new := set(words).difference(self.words):
+        if new := set(filterfalse(self.words.__contains__, words)):
             self.learn(new, words)
         return b"".join(map(self.words.__getitem__, words))
 
@@ -35,7 +36,8 @@ class WordIds:
         parts = []
         for word in new:
             # Some letters leave a loose accent when composed anew or made small, which would join the mark.
-            marked = word[-1:] in self.marks and (small := word[:-1].lower()).isalpha() and is_normalized("NFC", small)
+            marked = word[-1:] in self.marks and (small := word[:-1].lower()).isalpha()
+            marked = marked and (small.isascii() or is_normalized("NFC", small))
             parts.append((word, self.fold(word[:-1] if marked else word), self.marks[word[-1]] if marked else b""))
         if len(self.stems) > self.most_stems:
             self.stems.clear()
