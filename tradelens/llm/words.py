@@ -18,7 +18,7 @@ class WordIds:
     kept, up to a number of each; what has been dropped is encoded again when it comes back.
     """
 
-    def __init__(self, encode: Callable, marks: dict[str, bytes], fold: Callable = str, words: int = 1_200_000, stems: int = 1_000_000):
+    def __init__(self, encode: Callable, marks: dict[str, bytes], fold: Callable = str, words: int = 500_000, stems: int = 1_000_000):
         self.encode, self.marks, self.fold = encode, marks, fold
         self.most_words, self.most_stems = words, stems
         self.words: dict[str, bytes] = {}
