@@ -8,15 +8,12 @@ import math
 
 import duckdb
 
-RAW_TABLES = (
-    "fx_rates", "products", "parties", "trade_orders", "deliveries", "invoice_lines", "payments",
-    "purchase_lines", "expense_lines", "stock_snapshots", "price_quotes", "targets",
-)
+from tradelens.sources.raw import SCHEMAS
 
 
 def connect(folder: str):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -124,6 +124,13 @@ KEYS = {
     "dim_ships": ["ship_name"],
     "customer_month_overview": ["customer_id", "month"],
     "net_movements": ["location_id", "item_id", "day"],
+    "free_stock": ["location_id", "item_id"],
+    "basis_at_futures": ["side", "doc_id", "line_id", "contract_month", "basis_tons", "premium"],
+    "fading_customers": ["customer_id"],
+    "seasonal_purchase_plan": ["item_id"],
+    "holiday_compare": ["holiday_id", "day_offset"],
+    "order_to_cash": ["order_id"],
+    "check_extracts": ["table_name", "column_name"],
 }
 
 EXTRACTS = ["sf0.001", "odd"]

@@ -21,7 +21,7 @@ QUERIES = sorted(
 )
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 # Queries that publish a table run it; the plan checked is the read-back scan.
-PUBLISHING = {"fact_sales", "fact_gain"}
+PUBLISHING = {"fact_sales", "fact_gain", "check_extracts"}
 
 
 def physical_plan(df) -> str:

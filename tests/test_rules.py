@@ -14,6 +14,7 @@ from tradelens.operators import rates as R
 from tradelens.operators import versions as V
 from tradelens.plans import customers as CU
 from tradelens.plans import dims as DM
+from tradelens.plans import documents as DO
 from tradelens.plans import gain as G
 from tradelens.plans import inventory as INV
 from tradelens.plans import orders as O
@@ -576,17 +577,17 @@ def test_warehouse_gain_rounds_decimals_half_up(spark):
 
 
 def test_fact_allocations_pending_and_open(spark):
-    waiting = table(spark, "deliveries", [
-        {"delivery_id": 1, "item_id": 1100, "sender_id": 1144, "delivery_date": day("2026-12-01"), "tons": 25, "action_code": 1},
-        {"delivery_id": 2, "item_id": 1100, "sender_id": 1144, "delivery_date": day("2026-12-01"), "tons": 9, "action_code": 2},
+    messages = table(spark, "weighbridge_messages", [
+        {"message_id": 1, "message_date": day("2026-12-01"), "truck_tons": 20, "trailer_tons": 5, "status": 0},
+        {"message_id": 2, "message_date": day("2026-12-01"), "truck_tons": 9, "status": 1},
     ])
     orders = _orders(spark, [
         {"order_id": 5, "tons": 100, "supplied_tons": 30, "status": 2},
         {"order_id": 6, "tons": 40, "status": 1},
         {"order_id": 7, "tons": 40, "status": 4},
     ])
-    got = sorted((r["kind"], r["doc_id"], float(r["tons"])) for r in INV.fact_allocations(waiting, orders).collect())
-    assert got == [("open_order", 5, 70.0), ("open_order", 6, 40.0), ("pending_delivery", 1, 25.0)]
+    got = sorted((r["kind"], r["doc_id"], float(r["tons"])) for r in INV.fact_allocations(messages, orders).collect())
+    assert got == [("open_order", 5, 70.0), ("open_order", 6, 40.0), ("pending_message", 1, 25.0)]
 
 
 def test_margin_by_term_averages(spark):
@@ -650,3 +651,70 @@ def test_distributed_dense_rank_on_two_columns(spark):
         spark.conf.set(key, before)
     want = {r["key"]: r["rank"] for r in df.withColumn("rank", F.dense_rank().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_order_to_cash_counts_shared_deliveries_in_full(spark):
+    orders = _orders(spark, [{"order_id": n, "tons": 100} for n in (1, 2, 3, 4)])
+    deliveries = table(spark, "deliveries", [
+        {"delivery_id": 10, "item_id": 7, "tons": 60, "status": 1, "order_ids": [1, 2, 1], "delivery_date": day("2026-03-01")},
+        {"delivery_id": 11, "item_id": 7, "tons": 40, "status": 1, "order_ids": [3], "delivery_date": day("2026-03-02")},
+        {"delivery_id": 12, "item_id": 7, "tons": 40, "status": 9, "order_ids": [4], "delivery_date": day("2026-03-02")},
+    ])
+    lines = table(spark, "invoice_lines", [
+        {"line_id": 1, "invoice_id": 5, "delivery_id": 10, "item_id": 7, "tons": 60, "is_draft": False},
+        {"line_id": 2, "invoice_id": 5, "delivery_id": 10, "item_id": 1005, "tons": 60, "is_draft": False},
+        {"line_id": 3, "invoice_id": 6, "delivery_id": 11, "item_id": 7, "tons": 40, "is_draft": True},
+    ])
+    settlement = spark.createDataFrame([(3, 5), (4, 5)], "stage int, invoice_id long")
+    rows = DO.order_to_cash(orders, deliveries, lines, settlement).collect()
+    got = {r["order_id"]: (r["delivered_tons"], r["invoiced_tons"], r["invoices"], r["open_invoices"], r["stage"]) for r in rows}
+    assert got == {
+        1: (D(60), D(60), 1, 1, "unpaid"),
+        2: (D(60), D(60), 1, 1, "unpaid"),
+        3: (D(40), D(0), 0, 0, "uninvoiced"),
+        4: (D(0), D(0), 0, 0, "undelivered"),
+    }
+
+
+def test_sales_by_document_shows_a_sale_of_two_chosen_orders_once(spark):
+    sales = spark.createDataFrame([(1, 10), (2, 11), (3, None)], "line_id long, delivery_id long")
+    orders = _orders(spark, [{"order_id": 1, "deal_type_id": 2}, {"order_id": 2, "deal_type_id": 2}, {"order_id": 3, "deal_type_id": 1}])
+    deliveries = table(spark, "deliveries", [{"delivery_id": 10, "order_ids": [1, 2]}, {"delivery_id": 11, "order_ids": [3]}])
+    lines = table(spark, "invoice_lines", [{"line_id": 1, "invoice_id": 5, "delivery_id": 10}, {"line_id": 2, "invoice_id": 6, "delivery_id": 11}])
+    chosen = lambda **by: [r["line_id"] for r in DO.sales_by_document(sales, orders, deliveries, lines, **by).collect()]
+    assert chosen(orders="deal_type_id = 2") == [1]
+    assert chosen(invoices="invoice_id = 6") == [2]
+    assert chosen(orders="deal_type_id = 2", invoices="invoice_id = 6") == []
+
+
+def test_expense_lines_add_up_to_the_cost_per_ton(spark):
+    expenses = spark.createDataFrame(
+        [("cost", 1, 1, 7, "goods", D(200000)), ("cost", 2, 1, 7, "other", D(10000)), ("recharge", 3, 1, 7, "other", D(-2000)),
+         ("cost", 4, 1, None, "other", D(5)), ("swap", None, None, 7, "swap", D(9))],
+        "part string, doc_id long, line_id long, purchase_id long, pnl_class string, amount_usd decimal(18,4)")
+    landed = spark.createDataFrame([(7, D(1000))], "purchase_id long, goods_tons decimal(18,4)")
+    got = {r["doc_id"]: r["usd_per_ton"] for r in PU.expense_lines_per_ton(expenses, landed).collect()}
+    assert got == {1: 200.0, 2: 10.0, 3: -2.0, 4: None}
+
+
+def test_customer_payments_of_one_customer(spark):
+    as_of = day("2026-12-31")
+    invoices = spark.createDataFrame(
+        [(1, 5, day("2026-12-01"), day("2027-01-10"), D(300)), (2, 5, day("2026-11-01"), day("2026-12-10"), D(100)),
+         (3, 6, day("2026-11-01"), day("2026-12-10"), D(50))],
+        "invoice_id long, customer_id long, issue_date date, due_date date, amount decimal(18,4)")
+    payments = table(spark, "payments", [
+        {"receipt_id": 1, "instalment_no": 1, "customer_id": 5, "invoice_id": 2, "due_date": day("2026-12-05"), "amount": 100, "matched_amount": 100},
+        {"receipt_id": 2, "instalment_no": 1, "customer_id": 5, "invoice_id": 1, "due_date": day("2027-02-05"), "amount": 100, "matched_amount": 100},
+    ])
+    applied = RC.apply_receipts(payments)
+    receivables = spark.createDataFrame([(3, 5, day("2027-01-10")), (4, 5, day("2027-01-01"))], "stage int, customer_id long, due_date date")
+    ledger = spark.createDataFrame([(5, D(600))], "customer_id long, amount_nis decimal(18,4)")
+    days = spark.createDataFrame([(5, 30.0)], "customer_id long, days double")
+    before = spark.createDataFrame([(5, 20.0)], "customer_id long, days double")
+    rows = {r["customer_id"]: r for r in RC.customer_payments(invoices, applied, receivables, ledger, days, before).collect()}
+    r = rows[5]
+    assert (r["invoiced"], r["paid"], r["debt"]) == (D(400), D(100), D(300))
+    assert (r["last_payment"], r["next_payment"]) == (day("2026-12-05"), day("2027-01-10"))
+    assert (r["debt_share"], r["days_change"]) == (0.5, 0.5)
+    assert rows[6]["debt"] == D(50) and rows[6]["last_payment"] is None and rows[6]["debt_share"] is None

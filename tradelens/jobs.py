@@ -10,9 +10,10 @@ rest.  Every job returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT, Settings
@@ -21,7 +22,10 @@ from tradelens.operators import rates as R
 from tradelens.operators import versions as V
 from tradelens.plans import customers as CU
 from tradelens.plans import dims as D
+from tradelens.plans import documents as DO
+from tradelens.plans import futures as FU
 from tradelens.plans import gain as G
+from tradelens.plans import holidays as H
 from tradelens.plans import inventory as INV
 from tradelens.plans import orders as O
 from tradelens.plans import periods as PE
@@ -31,6 +35,7 @@ from tradelens.plans import purchases as PU
 from tradelens.plans import receivables as RC
 from tradelens.plans import sales as S
 from tradelens.plans import targets as T
+from tradelens.sources.checks import check_extracts as checked_links
 from tradelens.sources.mart import mart_folder, materialize, publish, query_folder, stamp_column
 from tradelens.sources.raw import RawTables, read_raw, shape
 
@@ -146,6 +151,10 @@ class Mart:
     def inventory(self) -> DataFrame:
         return INV.fact_inventory(self.raw.stock_snapshots)
 
+    @cached_property
+    def allocations(self) -> DataFrame:
+        return INV.fact_allocations(self.raw.weighbridge_messages, self.latest, self.settings)
+
     @cached_property
     def on_hand(self) -> DataFrame:
         return INV.stock_on_hand(self.inventory, self.settings)
@@ -220,8 +229,6 @@ def _mart(spark: SparkSession, base: str, settings: Settings | None) -> Mart:
 def _settings(settings: Settings | None, as_of: dt.date | None = None) -> Settings:
     s = settings or DEFAULT
     if as_of is not None:
-        from dataclasses import replace
-
         s = replace(s, as_of=as_of)
     return s
 
@@ -231,6 +238,11 @@ def _settings(settings: Settings | None, as_of: dt.date | None = None) -> Settin
 # ---------------------------------------------------------------------------------
 
 
+def check_extracts(spark: SparkSession, base: str, settings: Settings | None = None, out: str | None = None) -> DataFrame:
+    """Links between the raw tables that lead nowhere, counted; the rows at fault go to a quarantine table."""
+    return checked_links(_mart(spark, base, settings).raw, query_folder(spark, base, out))
+
+
 def fill_fx_rates(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Daily USD and EUR rates with every 0 or null rate replaced by the last usable one."""
     return _mart(spark, base, settings).rates
@@ -425,9 +437,8 @@ def fact_targets(spark: SparkSession, base: str, settings: Settings | None = Non
 
 
 def fact_allocations(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
-    """Commitments against stock: pending deliveries and open order balances."""
-    m = _mart(spark, base, settings)
-    return INV.fact_allocations(m.waiting, m.latest, m.settings)
+    """Commitments against stock: pending weighbridge messages and open order balances."""
+    return _mart(spark, base, settings).allocations
 
 
 def position_limits(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
@@ -588,10 +599,29 @@ def demand_forecast(spark: SparkSession, base: str, settings: Settings | None =
     return CU.demand_forecast(m.book, m.settings)
 
 
-def booking_gap(spark: SparkSession, base: str, settings: Settings | None = None, n: int = 3) -> DataFrame:
+def booking_gap(
+    spark: SparkSession, base: str, settings: Settings | None = None, n: int = 3, since: dt.date | None = None
+) -> DataFrame:
     """Normal monthly volume against next month's bookings."""
     m = _mart(spark, base, settings)
-    return CU.booking_gap(m.book, n, 12, m.settings)
+    return CU.booking_gap(m.book, n, since, m.settings)
+
+
+def fading_customers(
+    spark: SparkSession, base: str, settings: Settings | None = None, months: int = 3, percent: int = 20
+) -> DataFrame:
+    """Customers lost since last year, or well below last year's tons to date."""
+    m = _mart(spark, base, settings)
+    return CU.fading_customers(m.book, months, percent, m.settings)
+
+
+def holiday_compare(
+    spark: SparkSession, base: str, settings: Settings | None = None, year: int | None = None, other: int | None = None
+) -> DataFrame:
+    """Orders around each holiday, this year (as_of's) against another (the one before)."""
+    m = _mart(spark, base, settings)
+    year = year or m.settings.as_of.year
+    return H.holiday_compare(m.raw.holidays, m.book, year, other or year - 1, m.settings)
 
 
 def rank_customers(spark: SparkSession, base: str, settings: Settings | None = None, criterion: str = "open") -> DataFrame:
@@ -688,6 +718,18 @@ def purchase_recommendation(spark: SparkSession, base: str, settings: Settings |
     return INV.purchase_recommendation(cover, months)
 
 
+def seasonal_purchase_plan(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Tons to buy per item to cover the coming quarter, with last year's same quarter as demand."""
+    m = _mart(spark, base, settings)
+    return INV.seasonal_purchase_plan(m.book, m.on_hand, m.open_book(), m.settings)
+
+
+def free_stock(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Stock per location and item net of pending weighbridge messages and open sales orders."""
+    m = _mart(spark, base, settings)
+    return INV.free_stock(m.inventory, m.allocations, m.settings)
+
+
 def projected_stock(spark: SparkSession, base: str, settings: Settings | None = None, horizon: int = 90) -> DataFrame:
     """Projected daily stock per item over the horizon."""
     m = _mart(spark, base, settings)
@@ -740,6 +782,12 @@ def position_price(spark: SparkSession, base: str, settings: Settings | None = N
     return PO.position_price(m.on_hand, m.plan_values)
 
 
+def basis_at_futures(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Open basis tons of sales and purchases at the latest futures quote of their contract month."""
+    m = _mart(spark, base, settings)
+    return FU.basis_at_futures(m.latest_flat, m.purchase_flat, m.raw.futures_quotes, m.settings)
+
+
 def market_price(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Current market price per item and delivery month."""
     m = _mart(spark, base, settings)
@@ -779,6 +827,12 @@ def expense_breakdown(spark: SparkSession, base: str, settings: Settings | None
     return PU.expense_breakdown(m.expenses, m.landed)
 
 
+def expense_lines_per_ton(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Every import cost line spread over its purchase's goods tons."""
+    m = _mart(spark, base, settings)
+    return PU.expense_lines_per_ton(m.expenses, m.landed)
+
+
 def shortage_analysis(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Shortage, storage and swap tons per item and year, with share and value."""
     m = _mart(spark, base, settings)
@@ -855,6 +909,17 @@ def customer_days(spark: SparkSession, base: str, settings: Settings | None = No
     return RC.customer_days(m.invoices, m.applied, m.settings)
 
 
+def customer_payments(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Each customer's payment record, with payment days against last year's."""
+    m = _mart(spark, base, settings)
+    ledger = m.shared_ledger
+    day = m.settings.as_of
+    before = replace(m.settings, as_of=day.replace(year=day.year - 1, day=28 if (day.month, day.day) == (2, 29) else day.day))
+    days = RC.customer_days(m.invoices, m.applied, m.settings)
+    days_last_year = RC.customer_days(m.invoices, RC.apply_receipts(m.raw.payments, before), before)
+    return RC.customer_payments(m.invoices, m.applied, m.receivables, ledger, days, days_last_year, m.settings)
+
+
 def debt_by_days_margin(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Open invoice debt by the customers' payment-days distance from all customers' days."""
     m = _mart(spark, base, settings)
@@ -901,6 +966,24 @@ def restrict_to_agent(spark: SparkSession, base: str, settings: Settings | None
     return S.restrict_to_agent(m.ledger, m.raw.parties, email or m.settings.manager_email, m.settings)
 
 
+def sales_by_document(
+    spark: SparkSession,
+    base: str,
+    settings: Settings | None = None,
+    orders: Column | str | None = "deal_type_id = 2",
+    invoices: Column | str | None = None,
+) -> DataFrame:
+    """Sales ledger rows of chosen sales orders (premium deals) and invoices (any), each row once."""
+    m = _mart(spark, base, settings)
+    return DO.sales_by_document(S.fact_sales(m.ledger), m.latest, m.raw.deliveries, m.raw.invoice_lines, orders, invoices)
+
+
+def order_to_cash(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Every sales order followed through its deliveries and invoices to payment."""
+    m = _mart(spark, base, settings)
+    return DO.order_to_cash(m.latest, m.raw.deliveries, m.raw.invoice_lines, m.settlement)
+
+
 def order_kpis(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Sales order KPIs per customer and month."""
     return O.order_kpis(_mart(spark, base, settings).book)
@@ -919,10 +1002,12 @@ def weighted_price(
     return O.weighted_price(_mart(spark, base, settings).book, price, book, open_only)
 
 
-def price_volume_trend(spark: SparkSession, base: str, settings: Settings | None = None, grain: str = "month") -> DataFrame:
+def price_volume_trend(
+    spark: SparkSession, base: str, settings: Settings | None = None, grain: str = "month", months: int | None = None
+) -> DataFrame:
     """Zero-filled ordered tons and weighted price per item and period."""
     m = _mart(spark, base, settings)
-    return PE.price_volume_trend(m.book, grain, None, m.settings)
+    return PE.price_volume_trend(m.book, grain, months, m.settings)
 
 
 def price_contribution(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:

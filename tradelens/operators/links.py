@@ -20,6 +20,11 @@ def norm_text(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
+def live_lines(invoice_lines: DataFrame) -> DataFrame:
+    """Lines of invoices that are no drafts."""
+    return invoice_lines.where(~F.coalesce(F.col("is_draft"), F.lit(False)))
+
+
 def is_purchase_id(c: Column, settings: Settings = DEFAULT) -> Column:
     return c.cast("string").startswith(settings.purchase_id_prefix)
 

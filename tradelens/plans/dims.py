@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT, Settings
 from tradelens.functions.dates import month_start, shift_months_keep_end, week_start_sunday, working_weight
-from tradelens.operators.links import is_purchase_id, norm_text
+from tradelens.operators.links import is_purchase_id, live_lines, norm_text
 from tradelens.operators.ranking import dense_rank
 from tradelens.operators.versions import top_snapshot_version
 
@@ -207,7 +207,7 @@ def bridge_invoice_delivery(invoice_lines: DataFrame, deliveries: DataFrame, tra
     """Live invoice lines that trace through their delivery to a sales order, numbered per invoice."""
     orders = trade_orders.select("order_id").distinct()
     links = deliveries.select("delivery_id", F.explode("order_ids").alias("order_id")).join(orders, "order_id").distinct()
-    lines = invoice_lines.where(~F.coalesce(F.col("is_draft"), F.lit(False))).select("invoice_id", "line_id", "line_no", "delivery_id")
+    lines = live_lines(invoice_lines).select("invoice_id", "line_id", "line_no", "delivery_id")
     traced = lines.join(links, "delivery_id")
     w = Window.partitionBy("invoice_id").orderBy("line_no", "line_id", "order_id")
     return traced.select(

@@ -243,32 +243,59 @@ def projected_stock(on_hand: DataFrame, latest_orders: DataFrame, purchase_flat:
     return g.select("item_id", "day", projected.alias("projected"))
 
 
-def fact_allocations(waiting: DataFrame, latest_orders: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Commitments against stock: pending (uninvoiced) sales deliveries and open order balances.
+def fact_allocations(messages: DataFrame, latest_orders: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Commitments against stock: trucks weighed but not yet booked, and what open sales orders still lack.
 
-    Stock net of commitments is stock on hand minus these tons per item and location.
+    An order with tied latest versions counts once, with its greatest balance.
     """
-    pending = waiting.where(F.col("action_code").isin(*settings.sales_actions)).select(
-        F.lit("pending_delivery").alias("kind"),
-        F.col("delivery_id").alias("doc_id"),
+    pending = messages.where((F.col("status") == 0) & (F.col("message_date") <= F.lit(settings.as_of))).select(
+        F.lit("pending_message").alias("kind"),
+        F.col("message_id").alias("doc_id"),
         "item_id",
-        F.col("sender_id").alias("location_id"),
-        F.col("delivery_date").alias("doc_date"),
-        F.col("tons").cast("decimal(18,4)").alias("tons"),
+        "location_id",
+        F.col("message_date").alias("doc_date"),
+        (F.coalesce("truck_tons", F.lit(0)) + F.coalesce("trailer_tons", F.lit(0))).cast("decimal(18,4)").alias("tons"),
+    )
+    left = F.greatest(F.col("tons") - F.col("supplied_tons"), F.lit(0)).cast("decimal(18,4)")
+    version = F.struct(left.alias("tons"), "item_id", F.col("sender_id").alias("location_id"), F.col("order_date").alias("doc_date"))
+    orders = latest_orders.where(F.col("status").isin(1, 2)).groupBy("order_id").agg(F.max(version).alias("_v"))
+    orders = orders.select(
+        F.lit("open_order").alias("kind"), F.col("order_id").alias("doc_id"), "_v.item_id", "_v.location_id", "_v.doc_date", "_v.tons"
     )
-    orders = open_sales_rows(latest_orders).select(
-        F.lit("open_order").alias("kind"),
-        F.col("order_id").alias("doc_id"),
-        "item_id",
-        F.col("sender_id").alias("location_id"),
-        F.col("order_date").alias("doc_date"),
-        F.col("open_tons").cast("decimal(18,4)").alias("tons"),
-    ).dropDuplicates(["doc_id"])
     return pending.unionByName(orders)
 
 
-def warehouse_party_names(parties: DataFrame) -> DataFrame:
-    return parties.where(norm_text(F.col("kind")) == "warehouse").select("party_id", F.trim("name").alias("name"))
+def free_stock(inventory: DataFrame, allocations: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Stock per location and item on the latest snapshot date, less its commitments; it may be negative."""
+    latest = latest_stock_date(inventory, settings).scalar()
+    stock = inventory.where(F.col("snapshot_date") == latest).select(F.lit("stock").alias("kind"), "location_id", "item_id", "tons")
+    rows = stock.unionByName(allocations.select("kind", "location_id", "item_id", "tons"))
+
+    def part(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("tons"))), F.lit(0)).cast("decimal(18,4)")
+
+    sums = rows.groupBy("location_id", "item_id").agg(
+        part("stock").alias("stock_tons"), part("pending_message").alias("message_tons"), part("open_order").alias("order_tons")
+    )
+    free = F.col("stock_tons") - F.col("message_tons") - F.col("order_tons")
+    return sums.withColumn("free_tons", free.cast("decimal(18,4)"))
+
+
+def seasonal_purchase_plan(book: DataFrame, on_hand: DataFrame, open_months: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Tons to buy per item to cover the coming quarter, if it sells as the same quarter did a year ago."""
+    as_of = F.lit(settings.as_of)
+    quarter = F.col("order_date").between(F.add_months(as_of, -12), F.add_months(as_of, -9))
+    names = ["quarter_tons", "stock_tons", "open_sales", "open_purchases"]
+    parts = [
+        book.where(quarter).select("item_id", F.col("tons").alias("quarter_tons")),
+        on_hand.select("item_id", F.col("tons").alias("stock_tons")),
+        open_months.select("item_id", "open_sales", "open_purchases"),
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    sums = rows.groupBy("item_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,4)").alias(c) for c in names])
+    net = F.col("stock_tons") - F.col("open_sales") + F.col("open_purchases")
+    sums = sums.withColumn("net_tons", net.cast("decimal(18,4)"))
+    return sums.withColumn("buy_tons", F.greatest(F.col("quarter_tons") - F.col("net_tons"), F.lit(0)).cast("decimal(18,4)"))
 
 
 def inventory_days(inventory: DataFrame, activity: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

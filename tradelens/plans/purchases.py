@@ -188,6 +188,15 @@ def fact_purchase_expenses(cost_lines: DataFrame, swaps: DataFrame) -> DataFrame
     )
 
 
+def expense_lines_per_ton(expenses: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every cost and recharge line over its purchase's goods tons, so that they add up to its cost per ton."""
+    lines = expenses.where(F.col("part").isin("cost", "recharge")).join(landed.select("purchase_id", "goods_tons"), "purchase_id", "left")
+    return lines.select(
+        "part", "doc_id", "line_id", "purchase_id", "pnl_class", "amount_usd", "goods_tons",
+        ddiv(F.col("amount_usd"), F.col("goods_tons")).alias("usd_per_ton"),
+    )
+
+
 def fact_purchase_income(expense_lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Recharge lines billed onward, as positive income in NIS and USD."""
     r = expense_lines.where(F.col("doc_kind") == "recharge").withColumn("amount", F.col("units") * F.col("price"))

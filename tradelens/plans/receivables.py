@@ -305,6 +305,48 @@ def customer_days(invoices: DataFrame, applied: DataFrame, settings: Settings =
     return g.select("customer_id", F.try_divide(F.col("_wd"), F.col("_w")).alias("days"))
 
 
+def customer_payments(
+    invoices: DataFrame,
+    applied: DataFrame,
+    receivables: DataFrame,
+    ledger: DataFrame,
+    days: DataFrame,
+    days_last_year: DataFrame,
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Each invoiced customer's amounts invoiced, paid and open, payment dates, debt over sales and payment days.
+
+    ``days`` and ``days_last_year`` are the payment days at as_of and a year before.
+    """
+    as_of = F.lit(settings.as_of)
+    paid = applied.groupBy("invoice_id").agg(
+        F.sum("applied").alias("_paid"), F.max(F.when(F.col("due_date") < as_of, F.col("due_date"))).alias("_last")
+    )
+    rest = F.col("amount") - F.coalesce("_paid", F.lit(0))
+    totals = invoices.join(paid, "invoice_id", "left").groupBy("customer_id").agg(
+        F.sum("amount").alias("invoiced"),
+        F.sum("_paid").alias("paid"),
+        F.sum(F.when(half_away(rest, 0) != 0, rest)).alias("debt"),
+        F.max("_last").alias("last_payment"),
+    )
+    due = receivables.where(F.col("stage").isin(1, 2, 3, 5) & (F.col("due_date") > as_of))
+    due = due.groupBy("customer_id").agg(F.min("due_date").alias("next_payment"))
+    sales = ledger.groupBy("customer_id").agg(F.sum("amount_nis").alias("_sales"))
+    rows = totals.join(due, "customer_id", "left").join(sales, "customer_id", "left").join(days, "customer_id", "left")
+    rows = rows.join(days_last_year.withColumnRenamed("days", "days_last_year"), "customer_id", "left")
+    rows = rows.fillna(0, ["invoiced", "paid", "debt"])
+    return rows.select(
+        "customer_id",
+        *[F.col(c).cast("decimal(18,4)") for c in ("invoiced", "paid", "debt")],
+        "last_payment",
+        "next_payment",
+        F.try_divide(F.col("debt").cast("double"), F.col("_sales").cast("double")).alias("debt_share"),
+        "days",
+        "days_last_year",
+        (F.try_divide("days", "days_last_year") - 1).alias("days_change"),
+    )
+
+
 def debt_by_days_margin(invoices: DataFrame, applied: DataFrame, receivables: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Open invoice debt by each customer's payment-days distance from all customers' days.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradelens.config import DEFAULT, Settings
 from tradelens.functions.dates import month_start, parse_packed_date
 from tradelens.functions.numeric import ddiv, safe_div
-from tradelens.operators.links import classify_deliveries, norm_text, uninvoiced_deliveries
+from tradelens.operators.links import classify_deliveries, live_lines, norm_text, uninvoiced_deliveries
 from tradelens.operators.rates import convert_values, with_rates
 from tradelens.sources.raw import shape
 
@@ -89,8 +89,7 @@ def sales_ledger(
         F.col("price").alias("d_price"),
         F.col("delivery_date").alias("d_date"),
     )
-    live = invoice_lines.where(~F.coalesce(F.col("is_draft"), F.lit(False)))
-    lines = normalize_dates(live).join(dcols, "delivery_id", "left")
+    lines = normalize_dates(live_lines(invoice_lines)).join(dcols, "delivery_id", "left")
     kind = (
         F.when(F.col("item_id") == 0, F.lit("Charge"))
         .when(F.col("item_id") == F.col("d_item_id"), F.lit("Item"))

@@ -1,4 +1,4 @@
--- Normal monthly supply volume (best 3 of 12 months, scaled by active months) against January 2027 bookings.
+-- Normal monthly supply volume (best 3 of the 13 calendar months from a year before as_of on, scaled by active months) against January 2027 bookings.
 WITH r AS (
     SELECT rate_date,
            COALESCE(LAST_VALUE(CASE WHEN usd_rate > 0 THEN usd_rate END IGNORE NULLS) OVER w, 0)::DOUBLE AS u,
@@ -37,11 +37,11 @@ WITH r AS (
     FROM v
 ), m AS (
     SELECT receiver_id AS customer_id, year(supply_date) * 12 + month(supply_date) AS m, sum(tons) AS t
-    FROM book WHERE supply_date IS NOT NULL GROUP BY ALL
+    FROM book WHERE supply_date >= DATE '2025-12-31' GROUP BY ALL
 ), span AS (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY t DESC) AS rn FROM m WHERE m >= 2026 * 12 AND m < 2026 * 12 + 12
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY t DESC) AS rn FROM m WHERE m <= 2026 * 12 + 12
 ), norm AS (
-    SELECT customer_id, sum(CASE WHEN rn <= 3 THEN t END)::DOUBLE / 3 * count(*) FILTER (WHERE t > 0) / 12 AS norm FROM span GROUP BY customer_id
+    SELECT customer_id, sum(CASE WHEN rn <= 3 THEN t END)::DOUBLE / 3 * count(*) FILTER (WHERE t > 0) / 13 AS norm FROM span GROUP BY customer_id
 ), booked AS (SELECT customer_id, t AS booked FROM m WHERE m = 2027 * 12 + 1)
 SELECT COALESCE(n.customer_id, b.customer_id) AS customer_id, COALESCE(n.norm, 0.0) AS norm, CAST(COALESCE(b.booked, 0) AS DECIMAL(18,4)) AS booked,
        COALESCE(n.norm, 0.0) - COALESCE(b.booked, 0)::DOUBLE AS gap

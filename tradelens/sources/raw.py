@@ -79,6 +79,12 @@ SCHEMAS: dict[str, str] = {
         f"target_year bigint, customer_id bigint, item_id bigint, potential_tons {MONEY}, "
         f"percent {MONEY}, target_tons {MONEY}, is_active boolean"
     ),
+    "holidays": "holiday_id bigint, holiday_date date, name string, day_no bigint",
+    "futures_quotes": f"item_id bigint, contract_month date, quote_date date, price {MONEY}",
+    "weighbridge_messages": (
+        "message_id bigint, message_date date, load_date string, location_id bigint, item_id bigint, "
+        f"truck_tons {MONEY}, trailer_tons {MONEY}, status bigint"
+    ),
 }
 
 # How each table is de-duplicated on read.  A list names the columns on which equal rows
@@ -97,6 +103,9 @@ DEDUP: dict[str, list[str] | str | None] = {
     "stock_snapshots": None,
     "price_quotes": "row",
     "targets": "row",
+    "holidays": "row",
+    "futures_quotes": None,
+    "weighbridge_messages": ["message_id"],
 }
 
 
