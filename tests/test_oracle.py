@@ -121,7 +121,7 @@ KEYS = {
     "debt_by_days_margin": ["margin_days"],
     "custom_period_compare": ["customer_id"],
     "bridge_invoice_delivery": ["invoice_id", "line_id", "order_id"],
-    "dim_ships": ["ship_name"],
+    "dim_ships": ["ship_id"],
     "customer_month_overview": ["customer_id", "month"],
     "net_movements": ["location_id", "item_id", "day"],
     "free_stock": ["location_id", "item_id"],

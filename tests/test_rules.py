@@ -718,3 +718,19 @@ def test_customer_payments_of_one_customer(spark):
     assert (r["last_payment"], r["next_payment"]) == (day("2026-12-05"), day("2027-01-10"))
     assert (r["debt_share"], r["days_change"]) == (0.5, 0.5)
     assert rows[6]["debt"] == D(50) and rows[6]["last_payment"] is None and rows[6]["debt_share"] is None
+
+
+def test_dim_ships_ranks_active_ships_by_loading(spark):
+    ships = table(spark, "ships", [
+        {"ship_id": 1, "name": "MV ONE ", "is_active": True, "loading_dates": [day("2026-03-01"), day("2025-01-01")]},
+        {"ship_id": 2, "name": "MV Two", "is_active": True, "loading_dates": [day("2025-01-01"), day("2026-05-01")]},
+        {"ship_id": 3, "name": "MV Three", "is_active": True, "loading_dates": []},
+        {"ship_id": 4, "name": "MV Four", "is_active": False, "loading_dates": [day("2026-06-01")]},
+    ])
+    lines = table(spark, "purchase_lines", [
+        {"purchase_id": 7, "line_id": 1, "ship_name": "MV One", "ordered_tons": 10, "eta": day("2026-12-01")},
+        {"purchase_id": 7, "line_id": 2, "ship_name": " mv one", "ordered_tons": 5, "eta": day("2026-11-01")},
+        {"purchase_id": 8, "line_id": 1, "ship_name": None, "ordered_tons": 9},
+    ])
+    got = rows(DM.dim_ships(ships, lines), "ship_name", "purchase_orders", "ordered_tons", "recency_rank", order=["recency_rank"])
+    assert got == [("MV Two", 0, D(0), 1), ("MV ONE", 1, D(15), 2), ("MV Three", 0, D(0), 3)]

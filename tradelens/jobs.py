@@ -481,8 +481,9 @@ def dim_purchase_orders(spark: SparkSession, base: str, settings: Settings | Non
 
 
 def dim_ships(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
-    """Ships of import purchases ranked by latest arrival."""
-    return D.dim_ships(_mart(spark, base, settings).raw.purchase_lines)
+    """Active ships ranked by latest loading date, with their import purchases."""
+    raw = _mart(spark, base, settings).raw
+    return D.dim_ships(raw.ships, raw.purchase_lines)
 
 
 def dim_calendar(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:

@@ -215,17 +215,25 @@ def bridge_invoice_delivery(invoice_lines: DataFrame, deliveries: DataFrame, tra
     )
 
 
-def dim_ships(purchase_lines: DataFrame) -> DataFrame:
-    """Ships carrying import purchases, ranked by their latest arrival; ships never dated rank last."""
-    lines = purchase_lines.where(F.col("ship_name").isNotNull() & (F.trim(F.col("ship_name")) != ""))
-    g = lines.groupBy(F.trim(F.col("ship_name")).alias("ship_name")).agg(
+def dim_ships(ships: DataFrame, purchase_lines: DataFrame) -> DataFrame:
+    """Active ships ranked by their latest loading date, with the import purchases they carry.
+
+    Ships never loaded rank last.  Purchase lines name their ship in any case, with outer blanks;
+    a ship without purchases has 0 orders and tons.
+    """
+    carried = purchase_lines.groupBy(norm_text(F.col("ship_name")).alias("_ship")).agg(
         F.count_distinct("purchase_id").alias("purchase_orders"),
         F.sum("ordered_tons").alias("ordered_tons"),
         F.min("order_date").alias("first_order_date"),
         F.max("eta").alias("latest_eta"),
     )
-    w = Window.orderBy(F.col("latest_eta").desc_nulls_last(), F.col("ship_name").asc())
-    return g.select(
-        "ship_name", F.col("purchase_orders").cast("bigint"), F.col("ordered_tons").cast("decimal(18,4)"),
+    active = ships.where("is_active").select(
+        "ship_id", F.trim(F.col("name")).alias("ship_name"), F.array_max("loading_dates").alias("latest_loading_date")
+    )
+    w = Window.orderBy(F.col("latest_loading_date").desc_nulls_last(), F.col("ship_name").asc(), F.col("ship_id").asc())
+    return active.join(carried, norm_text(F.col("ship_name")) == F.col("_ship"), "left").select(
+        "ship_id", "ship_name", "latest_loading_date",
+        F.coalesce("purchase_orders", F.lit(0)).cast("bigint").alias("purchase_orders"),
+        F.coalesce("ordered_tons", F.lit(0)).cast("decimal(18,4)").alias("ordered_tons"),
         "first_order_date", "latest_eta", F.row_number().over(w).cast("int").alias("recency_rank"),
     )

@@ -81,6 +81,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "holidays": "holiday_id bigint, holiday_date date, name string, day_no bigint",
     "futures_quotes": f"item_id bigint, contract_month date, quote_date date, price {MONEY}",
+    "ships": "ship_id bigint, name string, is_active boolean, loading_dates array<date>",
     "weighbridge_messages": (
         "message_id bigint, message_date date, load_date string, location_id bigint, item_id bigint, "
         f"truck_tons {MONEY}, trailer_tons {MONEY}, status bigint"
@@ -105,6 +106,7 @@ DEDUP: dict[str, list[str] | str | None] = {
     "targets": "row",
     "holidays": "row",
     "futures_quotes": None,
+    "ships": None,
     "weighbridge_messages": ["message_id"],
 }
 
