@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
-from tests.llm.cases import corpus, documents
+from tests.llm.cases import corpus, documents, sentence
 from tokenizers import Tokenizer
 
 from tradelens.llm import bpe, mixing, phrases, quality, simhash, substrings, syncmers, token_store
@@ -21,6 +22,37 @@ from tradelens.llm.staging import fresh_folder
 SEEDS = [1, 2]
 
 
+def with_unclear_ids(rows):
+    """``rows`` after made-up ones that lack a doc_id or share one, of different lengths, with passages of ``rows``."""
+    rng = random.Random(9)
+    long = [r[1] for r in rows if r[1] and len(r[1].split()) > 60]
+    texts = [sentence(rng, n) + " " + passage + " " + sentence(rng, n // 2) for n, passage in zip((300, 5, 200, 30, 40), long)]
+    return [(d, texts[i], "a", "extra") for d, i in ((None, 0), (None, 1), (-1000, 2), (-1000, 3), (10**6, 4), (10**6, 4))] + rows
+
+
+def in_order(rows):
+    return sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
+
+
+def test_rows_without_an_id_of_their_own_are_documents(spark):
+    rows = with_unclear_ids(corpus(1))
+    seen, want = set(), Counter()
+    for doc_id, text, *_ in in_order(rows):
+        words = (text or "").encode().split()
+        windows = [tuple(words[i : i + 20]) for i in range(len(words) - 19)]
+        gone = {i + k for i, w in enumerate(windows) if w in seen or w in windows[:i] for k in range(20)}
+        seen.update(windows)
+        want[doc_id, b" ".join(w for i, w in enumerate(words) if i not in gone).decode(), len(gone)] += 1
+    got = substrings.without_repeats(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text, r._n_removed) for r in got) == want
+    texts = [(r[0], (r[1] or "").encode()) for r in rows]
+    counts, want = Counter(t[i : i + 400] for _, t in texts for i in range(len(t) - 399)), Counter()
+    for doc_id, text in texts:
+        gone = {i + k for i in range(len(text) - 399) if counts[text[i : i + 400]] > 1 for k in range(400)}
+        want[doc_id, bytes(b for i, b in enumerate(text) if i not in gone)] += 1
+    assert Counter((r.doc_id, bytes(r.text)) for r in phrases.without_repeats(documents(spark, rows)).collect()) == want
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_first_occurrence_of_a_passage_stays(spark, seed):
     rows = corpus(seed)

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tradelens.llm.postings import MIX, NO_ID, PACKED, by_document, dealt_out, settled, texts_by_part, undealt
+from tradelens.llm.postings import MIX, PACKED, by_document, dealt_out, settled, texts_by_part, undealt, with_keys
 from tradelens.llm.staging import partitions, staged
 from tradelens.llm.substrings import found_once, once_or_several, places
 
@@ -126,12 +126,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     _n_bytes, _n_removed and _n_spans, the runs removed.  All occurrences go, also within one
     document; strings are judged on the input and never cross documents.
 
-    A null text counts as empty.  A null doc_id is a value of its own.  Rows that repeat a doc_id
-    must repeat its text.  Other columns are passed on.
+    A null text counts as empty.  Rows that share or lack a doc_id are documents of their own.
+    Other columns are passed on.
     """
     parts = partitions(docs.sparkSession)
-    texts = texts_by_part(docs, parts)
-    at = docs.columns.index("text") + 2
+    keyed = with_keys(docs)
+    texts = texts_by_part(keyed, parts)
+    at = docs.columns.index("text") + 3
     unpack = lambda row: zstandard.decompress(row) if row else b""
 
     def parsed(batches):
@@ -145,12 +146,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         doc, text = batch.column(0)[i].as_py(), Parsed(data, length, powers)
                         starts, ends, cores = text.stretches()
                         whole, several = text.hashes(starts, ends + length), np.zeros(len(starts), dtype=bool)
-                        yield [cores, whole, several, *places(cores, NO_ID if doc is None else doc, starts)[1:]]
+                        yield [cores, whole, several, *places(cores, doc, starts)[1:]]
 
         yield from dealt_out(each(), parts, one_per_stretch)
 
-    source = docs.selectExpr("cast(doc_id as long)", "text")
-    codes = staged(settled(source.mapInArrow(parsed, PACKED), parts, judged), "stretches")
+    codes = staged(settled(keyed.select("_doc", "text").mapInArrow(parsed, PACKED), parts, judged), "stretches")
 
     def windows(text: Parsed, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """For each window whether it is surely repeated, and whether it is to be compared."""
@@ -200,8 +200,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             gone = np.cumsum(change)[:-1] > 0
             out.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             numbers.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))))
-        columns = texts.columns[2:]
-        columns[at - 2] = pa.array(out, pa.binary())
+        columns = texts.columns[3:]
+        columns[at - 3] = pa.array(out, pa.binary())
         counts = np.array(numbers, dtype=np.int64).reshape(-1, 3).T
         return pa.Table.from_arrays([*columns, *map(pa.array, counts)], names=schema.names)
 

@@ -16,7 +16,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+
+from tradelens.llm.staging import staged
 
 SEVERAL = 0xFFFFFFFF  # position of a hash that one task met more than once
 HELD = 1_000_000  # places a task holds before it passes them on
@@ -90,11 +92,25 @@ def settled(places: DataFrame, parts: int, judge: Callable) -> DataFrame:
     return places.groupBy("number").applyInArrow(answer, PACKED)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` after _doc, a key of each row for the exchange, and _tag; ``_doc ^ _tag`` is the doc_id.
+
+    The key is the doc_id itself where one row alone has it, because ids pack well.  Rows that lack
+    one or share it have the hash of their text mixed in, so only rows equal in both share a key.
+    """
+    own = F.col("doc_id").cast("long")
+    shared = docs.select(own.alias("_shared")).where("_shared is not null").groupBy("_shared").count().where("count > 1")
+    marked = docs.join(staged(shared.select("_shared"), "shared-ids"), own == F.col("_shared"), "left")
+    alone = own.isNotNull() & F.col("_shared").isNull()
+    tag = F.when(alone, F.lit(0).cast("long")).otherwise(F.xxhash64("text"))
+    return marked.select(F.coalesce(own, F.lit(NO_ID)).bitwiseXOR(tag).alias("_doc"), tag.alias("_tag"), *docs.columns)
+
+
 def texts_by_part(docs: DataFrame, parts: int) -> DataFrame:
-    """``docs`` with the number of its part first and its text compressed."""
+    """``docs``, which has keys, with the number of its part first and its text compressed."""
     at = docs.columns.index("text")
     fields = [StructField(f.name, BinaryType()) if i == at else f for i, f in enumerate(docs.schema.fields)]
-    schema = StructType([StructField("_part", IntegerType()), StructField("_doc", LongType()), *fields])
+    schema = StructType([StructField("_part", IntegerType()), *fields])
 
     def compressed(batches):
         pack = zstandard.ZstdCompressor(level=1)
@@ -102,13 +118,12 @@ def texts_by_part(docs: DataFrame, parts: int) -> DataFrame:
             for lo in range(0, batch.num_rows, 512):
                 piece = batch.slice(lo, 512)
                 columns = piece.columns
-                doc_ids = columns[0].fill_null(NO_ID)
-                texts = [None if t is None else pack.compress(t.encode()) for t in columns[at + 1].to_pylist()]
-                columns[at + 1] = pa.array(texts, pa.binary())
-                part = pa.array(part_of(doc_ids.to_numpy(), parts), pa.int32())
-                yield pa.RecordBatch.from_arrays([part, doc_ids, *columns[1:]], names=schema.names)
+                texts = [None if t is None else pack.compress(t.encode()) for t in columns[at].to_pylist()]
+                columns[at] = pa.array(texts, pa.binary())
+                part = pa.array(part_of(columns[0].to_numpy(), parts), pa.int32())
+                yield pa.RecordBatch.from_arrays([part, *columns], names=schema.names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("_doc"), *docs.columns).mapInArrow(compressed, schema)
+    return docs.mapInArrow(compressed, schema)
 
 
 def by_document(columns: list[np.ndarray] | None) -> Callable[[int], list[np.ndarray]]:

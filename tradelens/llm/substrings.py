@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tradelens.llm.postings import (
-    MIX, NO_ID, PACKED, SEVERAL, by_document, dealt_out, settled, texts_by_part, undealt,
+    MIX, PACKED, SEVERAL, by_document, dealt_out, settled, texts_by_part, undealt, with_keys,
 )
 from tradelens.llm.staging import partitions, staged
 
@@ -55,9 +55,9 @@ def doubtful(n_words: int, unique: np.ndarray, window: int) -> np.ndarray:
 
 
 def first_of_each(columns: list[np.ndarray]) -> list[np.ndarray]:
-    """Of each hash only its first place: the smallest document, there the smallest position."""
-    key, doc, pos = columns
-    order = np.lexsort((pos, doc, key))
+    """Of each hash only its first place: the smallest doc_id, there the smallest key and position."""
+    key, tag, doc, pos = columns
+    order = np.lexsort((pos, doc, doc ^ tag, key))
     new = np.append(True, key[order][1:] != key[order][:-1])
     return [c[order[new]] for c in columns]
 
@@ -82,7 +82,7 @@ def places(keys: np.ndarray, doc: int, positions: np.ndarray) -> list[np.ndarray
 
 
 def unique_anchors(docs: DataFrame, window: int, parts: int) -> DataFrame:
-    """The anchors found nowhere else, by part."""
+    """The anchors of ``docs``, which has keys, that are found nowhere else, by part."""
 
     def hashed(batches):
         def each():
@@ -93,11 +93,11 @@ def unique_anchors(docs: DataFrame, window: int, parts: int) -> DataFrame:
                     starts = anchors(len(words), window)
                     if len(starts):
                         keys = sequence_hashes(words, starts, window - PERIOD + 1)
-                        yield places(keys, NO_ID if doc is None else doc, starts)
+                        yield places(keys, doc, starts)
 
         yield from dealt_out(each(), parts, once_or_several)
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, PACKED)
+    found = docs.select("_doc", "text").mapInArrow(hashed, PACKED)
     return settled(found, parts, found_once)
 
 
@@ -109,41 +109,46 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     on the input.  The words that stay are joined by single blanks in ``text``.
 
     A null text has no words and becomes an empty text.  Shorter texts keep their words.  A null
-    doc_id counts as the smallest.  Rows that repeat a doc_id must repeat its text; each is treated
-    like the first.  Other columns are passed on.
+    doc_id counts as the smallest.  Rows that share or lack a doc_id are documents of their own, in
+    an order set by their texts.  Other columns are passed on.
     """
     parts = partitions(docs.sparkSession)
-    unique = staged(unique_anchors(docs, window, parts), "unique-anchors")
-    texts = texts_by_part(docs, parts)
-    at = docs.columns.index("text") + 2
+    keyed = with_keys(docs)
+    unique = staged(unique_anchors(keyed, window, parts), "unique-anchors")
+    texts = texts_by_part(keyed, parts)
+    at = docs.columns.index("text") + 3
     unpack = lambda row: zstandard.decompress(row).split() if row else []
 
     def compared(texts: pa.Table, unique: pa.Table) -> pa.Table:
         lone = by_document(undealt(unique["data"].to_pylist()))
 
         def each():
-            for doc, text in zip(texts["_doc"].to_pylist(), texts.column(at).to_pylist()):
+            for doc, tag, text in zip(texts["_doc"].to_pylist(), texts["_tag"].to_pylist(), texts.column(at).to_pylist()):
                 words = hashed_words(unpack(text))
                 starts = doubtful(len(words), np.concatenate([np.zeros(0, int), *lone(doc)]).astype(int), window)
                 if len(starts):
-                    yield places(sequence_hashes(words, starts, window), doc, starts)
+                    keys, *place = places(sequence_hashes(words, starts, window), doc, starts)
+                    yield [keys, np.full(len(keys), tag, dtype=np.int64), *place]
 
         batches = list(dealt_out(each(), parts, first_of_each))
         return pa.Table.from_batches(batches, pa.schema([("number", pa.int32()), ("data", pa.binary())]))
 
     groups = texts.groupBy("_part").cogroup(unique.groupBy("number"))
-    first = settled(groups.applyInArrow(compared, PACKED), parts, lambda columns: first_of_each(columns)[1:])
+    first = settled(groups.applyInArrow(compared, PACKED), parts, lambda columns: first_of_each(columns)[2:])
     answers = unique.withColumn("first", F.lit(False)).unionByName(first.withColumn("first", F.lit(True)))
     schema = StructType([*docs.schema.fields, StructField("_n_words", LongType()), StructField("_n_removed", LongType())])
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         rows = list(zip(answers["first"].to_pylist(), answers["data"].to_pylist()))
         lone, kept = (by_document(undealt(data for is_first, data in rows if is_first == kind)) for kind in (False, True))
-        out, sizes, removed = [], [], []
+        out, sizes, removed, met = [], [], [], set()
         for doc, text in zip(texts["_doc"].to_pylist(), texts.column(at).to_pylist()):
             words = unpack(text)
             starts = doubtful(len(words), np.concatenate([np.zeros(0, int), *lone(doc)]).astype(int), window)
-            starts = np.setdiff1d(starts, np.concatenate([np.zeros(0, int), *kept(doc)]).astype(int), assume_unique=True)
+            # Rows equal in doc_id and text share the answers; only one of them comes first.
+            if doc not in met:
+                starts = np.setdiff1d(starts, np.concatenate([np.zeros(0, int), *kept(doc)]).astype(int), assume_unique=True)
+            met.add(doc)
             change = np.zeros(len(words) + 1, dtype=np.int64)
             change[starts] += 1
             change[starts + window] -= 1
@@ -151,8 +156,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append(b" ".join([w for w, stay in zip(words, stays.tolist()) if stay]).decode())
             sizes.append(len(words))
             removed.append(len(words) - int(stays.sum()))
-        columns = texts.columns[2:]
-        columns[at - 2] = pa.array(out, pa.string())
+        columns = texts.columns[3:]
+        columns[at - 3] = pa.array(out, pa.string())
         return pa.Table.from_arrays([*columns, pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], names=schema.names)
 
     return texts.groupBy("_part").cogroup(answers.groupBy("number")).applyInArrow(cut, schema)
