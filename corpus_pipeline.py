@@ -35,9 +35,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as a mix of its source takes it, to the nearest whole time."""
-    taken = mixing.words_taken(mixing.mix(docs)).groupBy("doc_id").agg(F.max(F.expr("coalesce(round(try_divide(taken, size)), 0)")).alias("_times"))
-    times = F.explode(F.expr("sequence(1, cast(_times as int))"))
-    return docs.join(taken.where("_times >= 1"), "doc_id").withColumn("_time", times).select(docs.columns)
+    return mixing.repeated_by_mix(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -114,6 +114,21 @@ def test_simhash_groups_are_the_components_of_all_close_pairs(spark, seed):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_near_duplicates_without_an_id_of_their_own_leave_one_row(spark):
+    texts = [sentence(random.Random(i), 60) for i in range(4)]
+    ids = [(None, 0), (None, 0), (None, 1), (5, 1), (5, 1), (9, 1), (7, 2), (7, 3)]
+    kept = simhash.keep_one(documents(spark, [(d, texts[i], "a", "") for d, i in ids])).collect()
+    assert Counter((r.doc_id, texts.index(r.text)) for r in kept) == Counter([(None, 0), (5, 1), (7, 2), (7, 3)])
+
+
+def test_mix_takes_rows_without_an_id_of_their_own(spark):
+    rows = [(None if i % 2 else i // 4, sentence(random.Random(i), 20 + i), "a", "") for i in range(40)]
+    docs = documents(spark, rows)
+    got = mixing.words_taken(mixing.mix(docs, block_words=16)).collect()
+    assert len(got) == len(rows) and all(r.taken == r.size for r in got)
+    assert Counter(map(tuple, mixing.repeated_by_mix(docs).collect())) == Counter(rows)
+
+
 def test_golay_keys_meet_for_every_close_pair():
     rng, table = np.random.default_rng(3), simhash.nearest_codewords()
     a = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)

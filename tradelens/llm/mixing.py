@@ -24,7 +24,7 @@ ORDER_BITS = 12  # leading bits of the shuffled order that one window partition
 
 @dataclass
 class Mix:
-    """A mix: its documents (doc_id, source_no, size, start), its sources and its pieces."""
+    """A mix: its documents (doc_id, text_hash, source_no, size, start), its sources and its pieces."""
 
     documents: DataFrame
     sources: DataFrame
@@ -131,21 +131,28 @@ def mix(
     ``pieces`` is the mix: slot, doc_id, source_no, start, and the words from ``first_word`` on
     that the slot takes.  A source's words come in whole passes, so none is taken more than once
     more than another, nor over ``most_passes`` times.  The order follows from ``seed`` and the
-    ids, so reruns agree.  A null text has no words and is never taken; a null source is a source
-    of its own; rows that repeat a doc_id are documents of their own.  Other columns are ignored.
+    ids, or the text where a row has none, so reruns agree.  A null text has no words and is never
+    taken; a null source is a source of its own; rows that repeat or lack a doc_id are documents of
+    their own.  Other columns are ignored.
     """
     sizes = staged(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+        docs.select(
+            "doc_id",
+            "source",
+            F.xxhash64("text").alias("text_hash"),
+            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        ),
         "mix-sizes",
     )
     sources = staged(source_targets(sizes, weights, most_passes), "mix-targets")
     numbered = sizes.join(sources.select("source", "source_no"), sizes["source"].eqNullSafe(sources["source"]))
-    shuffled = numbered.select("doc_id", "source_no", "size", F.xxhash64("doc_id", F.lit(seed)).alias("key")).withColumn(
+    key = F.xxhash64(F.coalesce("doc_id", "text_hash"), F.lit(seed)).alias("key")
+    shuffled = numbered.select("doc_id", "text_hash", "source_no", "size", key).withColumn(
         "bucket", F.shiftrightunsigned("key", 64 - ORDER_BITS)
     )
     placed = staged(
-        sum_before(shuffled, "source_no", "bucket", ["key", "doc_id", "size"], "size", "start").select(
-            "doc_id", "source_no", "size", "start"
+        sum_before(shuffled, "source_no", "bucket", ["key", "doc_id", "size", "text_hash"], "size", "start").select(
+            "doc_id", "text_hash", "source_no", "size", "start"
         ),
         "mix-order",
     )
@@ -163,14 +170,30 @@ def mix(
     return Mix(placed, sources, pieces)
 
 
-def words_taken(mixed: Mix) -> DataFrame:
-    """How much of each document a mix takes: doc_id, size, source_size, target, taken."""
-    key = ["source_no", "start", "doc_id"]
+def taken_by_row(mixed: Mix) -> DataFrame:
+    """The documents of a mix with their source's columns and the words ``taken`` of each."""
+    # Where a document with words starts in its source tells it from all others.
+    key = ["source_no", "start"]
     taken = mixed.pieces.groupBy(*key).agg(F.sum("words").alias("taken"))
     some = mixed.documents.where("size > 0").join(taken, key, "left")
     none = mixed.documents.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
-    return (
-        some.unionByName(none)
-        .join(mixed.sources, "source_no")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
-    )
+    return some.unionByName(none).join(mixed.sources, "source_no").withColumn("taken", F.coalesce("taken", F.lit(0)))
+
+
+def words_taken(mixed: Mix) -> DataFrame:
+    """How much of each document a mix takes: doc_id, size, source_size, target, taken."""
+    return taken_by_row(mixed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_by_mix(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as often as a mix takes it, to the nearest whole time.
+
+    Rows equal in doc_id, source and text share evenly what the mix takes of them.
+    """
+    key = ["doc_id", "source", "text_hash"]
+    times = F.expr("cast(round(try_divide(sum(taken), sum(size))) as int)").alias("_times")
+    taken = taken_by_row(mix(docs)).groupBy(*key).agg(times).where("_times >= 1")
+    taken = taken.select(*[F.col(c).alias(f"_{c}") for c in key], "_times")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    rows = docs.join(taken, same & (F.xxhash64("text") == F.col("_text_hash")))
+    return rows.withColumn("_time", F.explode(F.expr("sequence(1, _times)"))).select(docs.columns)

@@ -129,6 +129,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = MO
 
 
 def keep_one(docs: DataFrame, shingle_words: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with only the document of smallest doc_id of each group of near duplicates."""
-    kept = near_duplicates(docs, shingle_words, most_bits).where("doc_id = component_id or doc_id is null")
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """``docs`` with only the row of smallest doc_id of each group of near duplicates.
+
+    Rows without doc_id are grouped like any other and come last in their group.
+    """
+    # A key that every row has; only rows equal in doc_id and text share it.
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, most_bits)
+    own = docs.select(key.alias("_key"), F.col("doc_id").alias("_own"))
+    members = own.join(groups.select(F.col("doc_id").alias("_key"), "component_id").distinct(), "_key")
+    first = F.min(F.struct(F.col("_own").isNull(), "_own", "_key")).alias("_first")
+    kept = members.groupBy("component_id").agg(first).select("_first._key")
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
