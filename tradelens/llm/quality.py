@@ -110,7 +110,9 @@ def good_documents(docs: DataFrame, labels: DataFrame, most_labelled: int = LABE
     """doc_id and log_weight of the documents that the resampling keeps.
 
     ``labels`` (doc_id, quality, toxic) names good documents: quality 1 and not toxic.  As many
-    documents are drawn as lie above the log weight that best splits good from low-quality labels.
+    documents are drawn as lie above the log weight that best splits quality 1 from lower quality.
+    That limit counts toxic documents of quality 1 as good: this classifier judges quality and does
+    not catch toxic documents.
     About ``most_labelled`` labels are used, picked by a hash of doc_id.  Null or blank texts have
     log weight 0; a label with a null quality is ignored; without labels of both kinds every
     document stays.  Rows that repeat a doc_id or lack one are judged like any other.
