@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, chat, mixing, neighbours, phrases, quality, simhash, substrings, syncmers, token_store
+from tradelens.llm import alignment, bpe, chat, mixing, neighbours, phrases, quality, secret_scan, simhash, substrings, syncmers, token_store
 from tradelens.llm.staging import fresh_folder
 
 
@@ -84,3 +84,22 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     docs = phrases.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     counts = [F.col(f"_{name}").alias(name) for name in ("n_bytes", "n_removed", "n_spans")]
     return docs.select("doc_id", *counts, F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of two tokenizers line up in every document, and how usual its linked pairs are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    rows = alignment.align(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rows = alignment.with_link_counts(rows.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), *files)
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, by a ledger of its own."""
+    rows = secret_scan.scan(table(spark, folder, "documents"), fresh_folder(spark, "scanned-texts"))
+    base = ("assign", "access", "hex")
+    counts = [F.size(F.expr(f"filter(secrets, x -> x.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in base]
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", *(x[f].cast("string") for f in ("kind", "start", "end")))), ",")
+    first = F.filter("secrets", lambda x: x["kind"].isin(*base))
+    return rows.select("doc_id", *counts, F.sha2(written(first), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
