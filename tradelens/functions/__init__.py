@@ -6,6 +6,7 @@ from tradelens.functions.dates import (
     parse_packed_date,
     shift_months_keep_end,
     week_start_sunday,
+    working_days_between,
     working_weight,
 )
 from tradelens.functions.numeric import ddiv, dec, half_away, safe_div
@@ -20,5 +21,6 @@ __all__ = [
     "safe_div",
     "shift_months_keep_end",
     "week_start_sunday",
+    "working_days_between",
     "working_weight",
 ]

@@ -42,3 +42,16 @@ def shift_months_keep_end(d: Column | str, months: int) -> Column:
     d = _c(d)
     shifted = F.add_months(d, months)
     return F.when(d == F.last_day(d), F.last_day(shifted)).otherwise(shifted)
+
+
+def working_days_before(d: Column | str) -> Column:
+    """Working-day weight of all days before ``d``, from a fixed Sunday on: a calendar's running total without its rows."""
+    days = F.datediff(_c(d), F.lit("1899-12-31").cast("date"))
+    # A week weighs 5.5; Friday counts half and Saturday nothing.
+    return F.floor(days / 7) * F.lit(5.5) + F.least(F.pmod(days, F.lit(7)), F.lit(5.5))
+
+
+def working_days_between(first: Column | str, last: Column | str) -> Column:
+    """Working days from ``first`` to ``last``, both included; null when one is missing or ``last`` comes earlier."""
+    first, last = _c(first), _c(last)
+    return F.when(last >= first, working_days_before(F.date_add(last, 1)) - working_days_before(first))

@@ -20,8 +20,10 @@ from tradelens.config import DEFAULT, Settings
 from tradelens.operators import links as L
 from tradelens.operators import rates as R
 from tradelens.operators import versions as V
+from tradelens.plans import allocation as AL
 from tradelens.plans import customers as CU
 from tradelens.plans import dims as D
+from tradelens.plans import distinct as DC
 from tradelens.plans import documents as DO
 from tradelens.plans import futures as FU
 from tradelens.plans import gain as G
@@ -625,6 +627,12 @@ def holiday_compare(
     return H.holiday_compare(m.raw.holidays, m.book, year, other or year - 1, m.settings)
 
 
+def rfm_scores(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Customers scored 1 to 5 on recency, frequency and value of their orders."""
+    m = _mart(spark, base, settings)
+    return CU.rfm_scores(m.book, m.settings)
+
+
 def rank_customers(spark: SparkSession, base: str, settings: Settings | None = None, criterion: str = "open") -> DataFrame:
     """Dense rank of parent customers by open tons, size or last order."""
     m = _mart(spark, base, settings)
@@ -731,6 +739,12 @@ def free_stock(spark: SparkSession, base: str, settings: Settings | None = None)
     return INV.free_stock(m.inventory, m.allocations, m.settings)
 
 
+def allocate_open_orders(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Which stock and which purchases cover each open sales order, and what stays uncovered."""
+    m = _mart(spark, base, settings)
+    return AL.allocate(AL.open_orders(m.latest), AL.lots(m.inventory, m.raw.purchase_lines, m.settings))
+
+
 def projected_stock(spark: SparkSession, base: str, settings: Settings | None = None, horizon: int = 90) -> DataFrame:
     """Projected daily stock per item over the horizon."""
     m = _mart(spark, base, settings)
@@ -822,6 +836,11 @@ def purchase_kpis(spark: SparkSession, base: str, settings: Settings | None = No
     return PU.purchase_kpis(_mart(spark, base, settings).purchase_book)
 
 
+def purchase_doc_types(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """One document type per purchase order: Import, Swap or Invoice."""
+    return PU.purchase_doc_types(_mart(spark, base, settings).expenses)
+
+
 def expense_breakdown(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Import cost and cost per ton by purchase order and P&L class."""
     m = _mart(spark, base, settings)
@@ -921,6 +940,12 @@ def customer_payments(spark: SparkSession, base: str, settings: Settings | None
     return RC.customer_payments(m.invoices, m.applied, m.receivables, ledger, days, days_last_year, m.settings)
 
 
+def account_statement(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Every customer's invoices and receipts in date order with the running balance."""
+    m = _mart(spark, base, settings)
+    return RC.account_statement(m.invoices, m.raw.payments, m.settings)
+
+
 def debt_by_days_margin(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Open invoice debt by the customers' payment-days distance from all customers' days."""
     m = _mart(spark, base, settings)
@@ -985,6 +1010,13 @@ def order_to_cash(spark: SparkSession, base: str, settings: Settings | None = No
     return DO.order_to_cash(m.latest, m.raw.deliveries, m.raw.invoice_lines, m.settlement)
 
 
+def supply_lead_times(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Working days from order to supply and delivery for every sales order, and how late it was."""
+    m = _mart(spark, base, settings)
+    # The last delivery is the same with repeated rows.
+    return DO.supply_lead_times(m.latest, read_raw(spark, base, "deliveries", dedup=False))
+
+
 def order_kpis(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Sales order KPIs per customer and month."""
     return O.order_kpis(_mart(spark, base, settings).book)
@@ -1052,6 +1084,19 @@ def prior_period_change(
     return PE.prior_period_change(m.book, shift, full, m.settings)
 
 
+def compare_periods(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Orders per item today, yesterday and this and last week, month and year, each beside the period before."""
+    m = _mart(spark, base, settings)
+    return PE.compare_periods(m.book, m.settings)
+
+
+def distinct_counts(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Distinct orders, customers, items and selling days per period and product level."""
+    m = _mart(spark, base, settings)
+    live = m.latest.where(~F.col("status").eqNullSafe(3))
+    return DC.counts(DC.monthly_sets(live, m.raw.products, m.settings))
+
+
 def multi_year_compare(
     spark: SparkSession, base: str, settings: Settings | None = None, basis: str = "order", mode: str = "full"
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A dense rank is the position of a value among the column's distinct values.  The
 distinct values are sorted across partitions by range (Spark samples the boundaries), each
-value is tagged with its partition, and that split is checkpointed so every later step
+value is tagged with its partition, and that split is written out so every later step
 sees the same one.  Each partition's offset is the count of values in the partitions
 before it (a window over one row per partition), and the rank is that offset plus the
 value's position inside its own partition.  No task ever holds more than one partition.
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.sources.mart import checkpoint_folder
+from tradelens.sources.mart import materialize
 
 
 def dense_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -23,11 +23,7 @@ def dense_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: st
 
     ``order`` is a list of sort expressions over the key columns.
     """
-    if checkpoint_folder(df.sparkSession) is None:
-        # Without a shared checkpoint folder the split could differ between two passes; rank in one window.
-        return df.withColumn(rank_col, F.dense_rank().over(Window.orderBy(*order)).cast("int"))
-    values = df.select(*keys).distinct().orderBy(*order).withColumn("_part", F.spark_partition_id())
-    values = values.checkpoint(eager=True)
+    values = materialize(df.select(*keys).distinct().orderBy(*order).withColumn("_part", F.spark_partition_id()))
     counts = values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.functions.dates import working_days_between
 from tradelens.operators.links import live_lines
 
 
@@ -84,3 +85,25 @@ def sales_by_document(
     if invoices is not None:
         chosen = chosen.join(live_lines(invoice_lines).where(invoices), "delivery_id", "left_semi")
     return chosen.select(sales.columns)
+
+
+def supply_lead_times(latest_orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Working days from order to agreed supply and to the last delivery of each sales order, and the days it was late.
+
+    Of tied latest versions the greatest customer and dates count.  Repeated deliveries don't matter.
+    """
+    live = latest_orders.where(~F.col("status").eqNullSafe(3)).groupBy("order_id").agg(
+        F.max("receiver_id").alias("customer_id"), F.max("order_date").alias("order_date"), F.max("supply_date").alias("supply_date")
+    )
+    made = deliveries.where(~F.col("status").eqNullSafe(9)).select(F.explode("order_ids").alias("order_id"), "delivery_date")
+    last = made.groupBy("order_id").agg(F.max("delivery_date").alias("last_delivery"))
+    rows = live.join(last, "order_id", "left")
+    late = F.when(F.col("last_delivery") <= F.col("supply_date"), 0.0).otherwise(
+        working_days_between(F.date_add("supply_date", 1), "last_delivery")
+    )
+    return rows.select(
+        "order_id", "customer_id", "order_date", "supply_date", "last_delivery",
+        working_days_between("order_date", "supply_date").alias("planned_days"),
+        working_days_between("order_date", "last_delivery").alias("actual_days"),
+        late.alias("late_days"),
+    )

@@ -346,3 +346,10 @@ def expense_breakdown(expenses: DataFrame, landed: DataFrame) -> DataFrame:
         (F.col("_cost") - F.col("_recharge")).cast("decimal(18,4)").alias("net_of_recharge"),
     )
 
+
+
+def purchase_doc_types(expenses: DataFrame) -> DataFrame:
+    """One document type per purchase order: Import with any cost of its own, else Swap with inherited costs, else Invoice."""
+    part = lambda name: F.bool_or(F.col("part") == name)
+    kind = F.when(part("cost"), "Import").when(part("swap"), "Swap").otherwise("Invoice")
+    return expenses.where("purchase_id is not null").groupBy("purchase_id").agg(kind.alias("doc_type"))

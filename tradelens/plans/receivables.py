@@ -13,6 +13,7 @@ from tradelens.config import DEFAULT, Settings
 from tradelens.functions.numeric import half_away
 from tradelens.operators.links import norm_text
 from tradelens.operators.rates import currency_kind, to_nis
+from tradelens.operators.running import running
 
 RECEIVABLE_COLUMNS = (
     "stage int, doc_id bigint, line_no bigint, customer_id bigint, doc_date date, due_date date, "
@@ -386,3 +387,25 @@ def cash_flow_days(spark, settings: Settings = DEFAULT) -> DataFrame:
     last = F.add_months(F.trunc(F.lit(settings.as_of), "month"), 7)
     return spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
 
+
+
+def account_statement(invoices: DataFrame, payments: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Each customer's invoices and receipts in date order, numbered, with the running balance.
+
+    Receipts count with their whole amount on their due date, matched to an invoice or not.
+    """
+    as_of = F.lit(settings.as_of)
+    issued = invoices.where(F.col("issue_date") <= as_of).select(
+        "customer_id", F.col("issue_date").alias("entry_date"), F.lit("invoice").alias("kind"), F.col("invoice_id").alias("doc_id"),
+        F.lit(0).cast("bigint").alias("line_no"), F.col("amount").cast("decimal(18,4)").alias("amount"),
+    )
+    received = payments.where(F.col("due_date") < as_of).select(
+        "customer_id", F.col("due_date").alias("entry_date"), F.lit("receipt").alias("kind"), F.col("receipt_id").alias("doc_id"),
+        F.col("instalment_no").alias("line_no"), (-F.col("amount")).cast("decimal(18,4)").alias("amount"),
+    )
+    # Invoices come before receipts of the same day, as their names do.
+    order = [F.col(c).asc() for c in ("entry_date", "kind", "doc_id", "line_no")]
+    rows = running(issued.unionByName(received), ["customer_id"], order, sums={"entry_no": F.lit(1).cast("long"), "balance": F.col("amount")})
+    return rows.select(
+        "customer_id", "entry_no", "entry_date", "kind", "doc_id", "line_no", "amount", F.col("balance").cast("decimal(18,4)").alias("balance")
+    )

@@ -82,26 +82,13 @@ def stamp_column(loaded_at: dt.datetime):
     return F.convert_timezone(F.lit("UTC"), F.lit(ISRAEL_TZ), utc)
 
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, if any (read from the session, never invented)."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        spark.sparkContext.setCheckpointDir(value)
-        return value
-    return None
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+    """``df`` written once as Parquet in the shared folder and read from there.
 
-    Used for intermediate frames several branches of one plan read (the filled FX rates,
-    the sales ledger): they are computed once instead of once per branch, and their
-    lineage is cut, so a lost executor recomputes from the checkpoint, not from the raw
-    extract.  Without a checkpoint folder the frame stays lazy.
+    Used for intermediate frames that several branches of one plan read, and where a step must see
+    the same rows twice: they are computed once, later filters and projections reach the scan,
+    and a lost executor recomputes from the files, not from the raw extract.
     """
-    if checkpoint_folder(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
+    path = f"{shared_folder(df.sparkSession)}/tradelens_steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
