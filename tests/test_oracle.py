@@ -131,6 +131,11 @@ KEYS = {
     "holiday_compare": ["holiday_id", "day_offset"],
     "order_to_cash": ["order_id"],
     "check_extracts": ["table_name", "column_name"],
+    "account_statement": ["customer_id", "entry_no"],
+    "billing_lag": ["delivery_id"],
+    "group_exposure": ["group_id"],
+    "inventory_extract": ["position"],
+    "purchase_doc_types": ["purchase_id"],
     "allocate_open_orders": ["order_id", "source", "location_id", "purchase_id", "line_id"],
     "compare_periods": ["period", "item_id"],
     "distinct_counts": ["period", "period_start", "level", "group_name", "item_id"],

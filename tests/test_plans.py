@@ -21,7 +21,7 @@ QUERIES = sorted(
 )
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 # Queries that publish a table run it; the plan checked is the read-back scan.
-PUBLISHING = {"fact_sales", "fact_gain", "check_extracts"}
+PUBLISHING = {"fact_sales", "fact_gain", "check_extracts", "load_report", "inventory_extract", "billing_lag"}
 
 
 def physical_plan(df) -> str:
@@ -65,5 +65,6 @@ def test_refresh_mart_is_repeatable(spark, data_dir):
     published = read_published(spark, out, "fact_gain")
     assert published.count() == first["fact_gain"]["row_count"]
     assert "loaded_at" in published.columns
-    # The rerun added a second complete version and removed nothing.
+    # The rerun added a second complete version and removed nothing; by name there is one copy.
     assert spark.read.parquet(f"{out}/fact_gain").select("version").distinct().count() == 2
+    assert spark.table("mart.fact_gain").count() == first["fact_gain"]["row_count"]

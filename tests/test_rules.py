@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import D, day, table
 from tradelens.config import DEFAULT, Settings
+from tradelens.functions import working_days_between
 from tradelens.operators import links as L
 from tradelens.operators import rates as R
 from tradelens.operators import versions as V
@@ -18,7 +19,9 @@ from tradelens.plans import documents as DO
 from tradelens.plans import gain as G
 from tradelens.plans import inventory as INV
 from tradelens.plans import orders as O
+from tradelens.plans import periods as PE
 from tradelens.plans import position as PO
+from tradelens.plans import prices as PR
 from tradelens.plans import purchases as PU
 from tradelens.plans import receivables as RC
 from tradelens.plans import sales as S
@@ -552,6 +555,44 @@ def test_gross_profit_by_customer_and_year(spark):
     assert float(got[2026]["change_nis"]) == 850.0
 
 
+def test_gain_of_a_delivery_sold_on_two_days_counts_once(spark):
+    days = ("2025-06-01", "2025-06-02", "2025-06-03")
+    rates = R.fill_fx_rates(table(spark, "fx_rates", [{"rate_date": day(d), "usd_rate": 1, "eur_rate": 1} for d in days]))
+    sales = spark.createDataFrame(
+        [(10, 1, day(days[0]), 300.0), (10, 1, day(days[1]), 50.0), (20, 1, day(days[1]), 50.0), (30, 2, day(days[2]), 5.0), (30, 2, day(days[1]), -5.0)],
+        "customer_id bigint, delivery_id bigint, delivery_date date, amount_usd double")
+    gain = spark.createDataFrame([(1, "direct", 7, 80.0), (2, "direct", 7, 6.0)], "delivery_id bigint, branch string, purchase_id bigint, gain_total double")
+    got = {r.customer_id: float(r.profit_nis) for r in G.gross_profit(sales, gain, rates).collect()}
+    assert got == {10: 70.0, 20: 10.0, 30: 6.0}
+
+
+def test_price_band_keeps_orders_without_supply_date(spark):
+    book = spark.createDataFrame(
+        [(5, day("2026-03-02"), day("2026-04-09"), 1000.0, 10.0), (5, day("2026-03-02"), None, 600.0, 2.0), (5, day("2026-03-03"), None, 1.0, 1.0)],
+        "item_id bigint, order_date date, supply_date date, value_usd double, tons double")
+    quotes = table(spark, "price_quotes", [{"item_id": 5, "quote_date": day("2026-03-02"), "min_price_2": 90, "max_price_2": 110}])
+    got = rows(PR.price_band_check(book, quotes, PR.forward_months(quotes)), "supply_month", "price", "band_position")
+    assert sorted(got, key=str) == sorted([(day("2026-04-01"), 100.0, 1), (None, 300.0, None)], key=str)
+
+
+def test_working_days_between(spark):
+    # 2026-12-24 is a Thursday.
+    spans = [("2026-12-24", "2026-12-27", 2.5), ("2026-12-24", "2026-12-28", 3.5), ("2026-12-26", "2026-12-26", 0.0), ("2026-12-25", "2026-12-24", None),
+             ("2026-12-25", None, None), ("2020-01-05", "2021-01-02", 52 * 5.5)]
+    df = spark.createDataFrame([(day(a), b and day(b), w) for a, b, w in spans], "a date, b date, w double")
+    assert all(r.w == r.got for r in df.select("w", working_days_between("a", "b").alias("got")).collect())
+
+
+def test_standing_periods():
+    found = PE.standing_periods(dt.date(2028, 2, 29))  # a Tuesday
+    d = lambda *x: tuple(dt.date(*i) for i in x)
+    assert found["week"] == d((2028, 2, 27), (2028, 2, 29), (2028, 2, 20), (2028, 2, 22))
+    assert found["last_week"] == d((2028, 2, 20), (2028, 2, 26), (2028, 2, 13), (2028, 2, 19))
+    assert found["month"] == d((2028, 2, 1), (2028, 2, 29), (2028, 1, 1), (2028, 1, 29))
+    assert found["year"] == d((2028, 1, 1), (2028, 2, 29), (2027, 1, 1), (2027, 2, 28))
+    assert PE.standing_periods(dt.date(2026, 3, 31))["month"][3] == dt.date(2026, 2, 28)
+
+
 def test_rows_that_differ_only_in_which_column_is_null_are_no_repeats(spark):
     rows = spark.createDataFrame([(1, None, 50), (1, 50, None), (1, 50, None)], "a int, b int, c int")
     assert sorted(map(str, drop_repeated_rows(rows).collect())) == ["Row(a=1, b=50, c=None)", "Row(a=1, b=None, c=50)"]

@@ -16,14 +16,13 @@ def test_stream_matches_batch(spark, data_dir):
     base = f"{data_dir}/odd"
     scratch = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     deliveries = spark.read.parquet(f"{base}/deliveries.parquet")
-    # Three arrival files in date order; repeated rows stay in their file.
+    # The newest deliveries arrive first, the oldest years later after two stops, with copies of some.
     year = F.year("delivery_date")
-    for i, cond in enumerate([year <= 2020, (year > 2020) & (year <= 2023), (year > 2023) | F.col("delivery_date").isNull()]):
+    for i, cond in enumerate([(year > 2023) | F.col("delivery_date").isNull(), (year > 2020) & (year <= 2023), (year <= 2020) | (year == 2024)]):
         deliveries.where(cond).write.parquet(f"{scratch}/source/part{i}")
-    source = f"{scratch}/source/*"
-    query = start_stock_flow(spark, source, base, f"{scratch}/sink", f"{scratch}/checkpoint", available_now=True)
-    query.awaitTermination(600)
-    assert query.exception() is None
+        query = start_stock_flow(spark, f"{scratch}/source/*", base, f"{scratch}/sink", f"{scratch}/checkpoint", available_now=True)
+        query.awaitTermination(600)
+        assert query.exception() is None
     streamed = read_published(spark, scratch, "sink")
     batch = jobs.stock_flow(spark, base)
     columns = ["location_id", "item_id", "month", "tons_in", "tons_out", "value_usd"]

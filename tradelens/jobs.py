@@ -3,8 +3,9 @@
 ``base`` is the folder holding the raw extract (one Parquet file per table).  A
 :class:`Mart` reads each raw table once under its declared schema and builds the shared
 intermediate frames (filled rates, current order versions, the sales ledger, import
-costs, ...) lazily, so one query only plans the stages it needs and Catalyst prunes the
-rest.  Every job returns a lazy DataFrame; nothing is collected to the driver.
+costs, ...) when first asked for, so one query only plans the stages it needs and Catalyst
+prunes the rest.  Frames that several branches read are written to the shared folder first, so
+some jobs start work before their result is read.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tradelens.operators import links as L
 from tradelens.operators import rates as R
 from tradelens.operators import versions as V
 from tradelens.plans import allocation as AL
+from tradelens.plans import collection as CO
 from tradelens.plans import customers as CU
 from tradelens.plans import dims as D
 from tradelens.plans import distinct as DC
@@ -38,8 +40,11 @@ from tradelens.plans import receivables as RC
 from tradelens.plans import sales as S
 from tradelens.plans import targets as T
 from tradelens.sources.checks import check_extracts as checked_links
-from tradelens.sources.mart import mart_folder, materialize, publish, query_folder, stamp_column
+from tradelens.sources.extracts import read_ordered, write_ordered
+from tradelens.sources.loading import load_report as loaded_cells
+from tradelens.sources.mart import mart_folder, materialize, new_version, point_to_latest, publish, query_folder, stamp_column
 from tradelens.sources.raw import RawTables, read_raw, shape
+from tradelens.streaming import billing as B
 
 
 class Mart:
@@ -99,7 +104,8 @@ class Mart:
 
     @cached_property
     def links(self) -> DataFrame:
-        return L.link_sales_to_purchases(self.raw.deliveries, self.settings)
+        # The pairs are distinct anyway, so repeated deliveries needn't be removed first.
+        return L.link_sales_to_purchases(read_raw(self.spark, self.base, "deliveries", dedup=False), self.settings)
 
     # Purchases ----------------------------------------------------------------------
     @cached_property
@@ -183,9 +189,8 @@ class Mart:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        # One read of the ledger: reuse its checkpoint when another branch made one, else stay lazy.
-        ledger = self.__dict__.get("shared_ledger", self.ledger)
-        return RC.invoice_totals(ledger)
+        # One row per invoice, which settlements and debts read several times.
+        return materialize(RC.invoice_totals(self.__dict__.get("shared_ledger", self.ledger)))
 
     @cached_property
     def settlement(self) -> DataFrame:
@@ -245,6 +250,11 @@ def check_extracts(spark: SparkSession, base: str, settings: Settings | None = N
     return checked_links(_mart(spark, base, settings).raw, query_folder(spark, base, out))
 
 
+def load_report(spark: SparkSession, base: str, settings: Settings | None = None, out: str | None = None) -> DataFrame:
+    """Cells per raw column that are empty or don't fit their type; the misfits go to a table of their own."""
+    return loaded_cells(spark, base, query_folder(spark, base, out))
+
+
 def fill_fx_rates(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Daily USD and EUR rates with every 0 or null rate replaced by the last usable one."""
     return _mart(spark, base, settings).rates
@@ -526,13 +536,16 @@ def refresh_mart(
     settings: Settings | None = None,
     out: str | None = None,
     loaded_at: dt.datetime | None = None,
+    database: str = "mart",
 ) -> DataFrame:
-    """Full refresh: build every fact and dimension and publish each in full to the mart folder.
+    """Full refresh: build every fact and dimension and publish each in full under its name.
+
+    When all are written, ``database.<table>`` is switched to the new tables; a refresh that stops
+    before leaves the names as they were.
 
     Each table carries a ``loaded_at`` column, the refresh instant as Israel local wall
     time.  Returns one row per published table with the rows written.  Every table gets a
-    complete new version (``sources.mart.publish``) and its current content is the latest
-    one, so a rerun (also after a stop part-way) leaves the same tables; nothing is deleted.
+    complete new version in the mart folder (``sources.mart.publish``); nothing is deleted.
     """
     s = settings or DEFAULT
     folder = mart_folder(spark, base, out)
@@ -552,6 +565,7 @@ def refresh_mart(
             df = build(mart) if build else globals()[name](spark, base, s)
             written = publish(df.withColumn("loaded_at", stamp), folder, name)
             counts.append((name, written.count()))
+        point_to_latest(spark, folder, PUBLISHED, database)
     finally:
         _SHARED.pop((id(spark), base, s), None)
     rows = spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -701,6 +715,14 @@ def closing_balance(spark: SparkSession, base: str, settings: Settings | None =
     return INV.closing_balance(_mart(spark, base, settings).inventory)
 
 
+def inventory_extract(spark: SparkSession, base: str, settings: Settings | None = None, out: str | None = None) -> DataFrame:
+    """The whole inventory fact as ordered files, each row with its position by location, item and date."""
+    rows = _mart(spark, base, settings).inventory.drop("version")
+    path = write_ordered(rows, ["location_id", "item_id", "snapshot_date"], query_folder(spark, base, out), "inventory_extract")
+    rows = read_ordered(spark, path)
+    return rows.select("position", "location_id", "item_id", "snapshot_date", "tons", "value_avg", "value_fot", "value_cf")
+
+
 def fold_small_locations(spark: SparkSession, base: str, settings: Settings | None = None, threshold: float = 350.0) -> DataFrame:
     """Latest stock by location with small locations merged into OTHER."""
     m = _mart(spark, base, settings)
@@ -923,6 +945,27 @@ def debt_history(spark: SparkSession, base: str, settings: Settings | None = Non
     return RC.debt_history(m.invoices, m.applied, m.raw.payments, m.settings)
 
 
+def group_exposure(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Debt against credit limit and insurance per group of customers tied by parent links."""
+    m = _mart(spark, base, settings)
+    return RC.group_exposure(m.raw.parties, m.receivables)
+
+
+def collection_chances(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
+    """Open invoices with the chance of a payment within 90 days and the amount to expect."""
+    m = _mart(spark, base, settings)
+    return CO.collection_chances(m.invoices, m.raw.payments, m.settings)
+
+
+def billing_lag(spark: SparkSession, base: str, settings: Settings | None = None, out: str | None = None) -> DataFrame:
+    """Days from each sale delivery to its first invoice, from both tables read as streams."""
+    folder = f"{query_folder(spark, base, out)}/billing_lag/{new_version()}"
+    # A pattern, because a stream can't read a single file by its plain name.
+    sources = (f"{base.rstrip('/')}/{table}.parquet*" for table in ("deliveries", "invoice_lines"))
+    B.start_billing_lag(spark, *sources, f"{folder}/changes", f"{folder}/checkpoint", settings or DEFAULT, available_now=True).awaitTermination()
+    return B.billing_lag(spark.read.parquet(f"{folder}/changes"))
+
+
 def customer_days(spark: SparkSession, base: str, settings: Settings | None = None) -> DataFrame:
     """Amount-weighted days from invoice to payment per customer."""
     m = _mart(spark, base, settings)
@@ -934,7 +977,7 @@ def customer_payments(spark: SparkSession, base: str, settings: Settings | None
     m = _mart(spark, base, settings)
     ledger = m.shared_ledger
     day = m.settings.as_of
-    before = replace(m.settings, as_of=day.replace(year=day.year - 1, day=28 if (day.month, day.day) == (2, 29) else day.day))
+    before = replace(m.settings, as_of=PE.months_earlier(day, 12))
     days = RC.customer_days(m.invoices, m.applied, m.settings)
     days_last_year = RC.customer_days(m.invoices, RC.apply_receipts(m.raw.payments, before), before)
     return RC.customer_payments(m.invoices, m.applied, m.receivables, ledger, days, days_last_year, m.settings)
@@ -1066,7 +1109,7 @@ def price_ladder(
 ) -> DataFrame:
     """Newest-first running average price per item since a date (a year before as_of by default)."""
     m = _mart(spark, base, settings)
-    since = since or m.settings.as_of.replace(year=m.settings.as_of.year - 1)
+    since = since or PE.months_earlier(m.settings.as_of, 12)
     return O.price_ladder(m.book, since, item_id)
 
 
@@ -1125,7 +1168,7 @@ def custom_period_compare(
     m = _mart(spark, base, settings)
     as_of = m.settings.as_of
     a = a or (as_of - dt.timedelta(days=89), as_of)
-    b = b or (a[0].replace(year=a[0].year - 1), a[1].replace(year=a[1].year - 1))
+    b = b or (PE.months_earlier(a[0], 12), PE.months_earlier(a[1], 12))
     return PE.custom_period_compare(m.book, a[0], a[1], b[0], b[1])
 
 

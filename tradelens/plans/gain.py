@@ -255,8 +255,8 @@ def gross_profit(sales: DataFrame, gain: DataFrame, rates: DataFrame) -> DataFra
     """Costed sales minus their cost per customer and year, in NIS, with margin and change.
 
     Revenue is that of the sales ledger, each line once.  A delivery has one gain: that
-    against its purchases, the mean of several, else that against stock.  Sales without a
-    known cost stand apart in uncosted_nis.  USD amounts convert at the filled rate of the
+    against its purchases, the mean of several, else that against stock, shared among its sales by
+    revenue where they differ in customer or date.  Sales without a known cost stand apart in uncosted_nis.  USD amounts convert at the filled rate of the
     delivery date.  margin = profit / |sales|; change is the profit against the year before.
     """
     from tradelens.operators.rates import with_rates
@@ -268,7 +268,12 @@ def gross_profit(sales: DataFrame, gain: DataFrame, rates: DataFrame) -> DataFra
         ).alias("_gain")
     )
     g = sales.groupBy("customer_id", "delivery_id", "delivery_date").agg(F.sum("amount_usd").alias("revenue_usd"))
-    g = with_rates(g.join(gains, "delivery_id", "left"), rates, "delivery_date", "_gp")
+    # Charges without a delivery have no gain to share, and don't meet in one task.
+    whole = g.where("delivery_id is not null").groupBy("delivery_id").agg(F.sum("revenue_usd").alias("_all"), F.count(F.lit(1)).alias("_parts"))
+    gains = gains.join(whole, "delivery_id")
+    share = F.coalesce(F.try_divide("revenue_usd", "_all"), 1 / F.col("_parts"))
+    g = g.join(gains, "delivery_id", "left").withColumn("_gain", F.col("_gain") * share)
+    g = with_rates(g, rates, "delivery_date", "_gp")
     revenue, costed = F.col("revenue_usd") * F.col("_gp_usd"), F.col("_gain").isNotNull()
     g = g.withColumn("_sales", F.when(costed, revenue)).withColumn("_uncosted", F.when(~costed, revenue))
     g = g.withColumn("_cost", (F.col("revenue_usd") - F.col("_gain")) * F.col("_gp_usd"))

@@ -11,6 +11,7 @@ from tradelens.config import DEFAULT, Settings
 from tradelens.functions.dates import month_start
 from tradelens.functions.numeric import ddiv, half_away, safe_div
 from tradelens.operators.ranking import dense_rank_desc
+from tradelens.operators.running import running
 from tradelens.operators.rates import currency_kind, to_usd, with_rates
 from tradelens.sources.raw import shape
 
@@ -129,39 +130,18 @@ def weighted_price(book: DataFrame, price: str = "deal", book_kind: str = "total
 def price_ladder(book: DataFrame, since: dt.date, item_id: int | None = None) -> DataFrame:
     """Newest-first running average price per item since a date, by tonnage threshold.
 
-    The running sums are built from per-day totals (a window over days per item) plus a
-    running sum within each day, so no window ever orders all of an item's orders in
-    one task.  The first row at each threshold is found by an aggregate joined back.
+    The first row at each threshold is found by an aggregate joined back.
     """
     rows = book.where(F.col("order_date") >= F.lit(since))
     if item_id is not None:
         rows = rows.where(F.col("item_id") == item_id)
     rows = rows.select("item_id", "order_id", "order_date", "tons", "value_usd")
+    newest = [F.col(c).desc() for c in ("order_date", "order_id", "tons", "value_usd")]
+    values = {"_tons": F.col("tons"), "_value": F.col("value_usd"), "_valued": F.col("value_usd").isNotNull().cast("long")}
+    r = running(rows, ["item_id"], newest, sums=values)
+    r = r.withColumn("running_tons", F.col("_tons").cast("decimal(18,4)"))
     # Sums skip missing values; the running value is null only while every value so far is.
-    daily = rows.groupBy("item_id", "order_date").agg(
-        F.sum("tons").alias("_dt"), F.sum("value_usd").alias("_dv"), F.count("value_usd").alias("_dn")
-    )
-    newer = Window.partitionBy("item_id").orderBy(F.col("order_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.select(
-        "item_id",
-        "order_date",
-        F.coalesce(F.sum("_dt").over(newer), F.lit(0)).alias("_pt"),
-        F.coalesce(F.sum("_dv").over(newer), F.lit(0)).alias("_pv"),
-        F.coalesce(F.sum("_dn").over(newer), F.lit(0)).alias("_pn"),
-    )
-    within = (
-        Window.partitionBy("item_id", "order_date")
-        .orderBy(F.col("order_id").desc(), F.col("tons").desc(), F.col("value_usd").desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    r = (
-        rows.withColumn("_wt", F.sum("tons").over(within))
-        .withColumn("_wv", F.sum("value_usd").over(within))
-        .withColumn("_wn", F.count("value_usd").over(within))
-    )
-    r = r.join(daily, ["item_id", "order_date"])
-    r = r.withColumn("running_tons", (F.col("_pt") + F.col("_wt")).cast("decimal(18,4)"))
-    r = r.withColumn("_rv", F.when(F.col("_pn") + F.col("_wn") > 0, F.col("_pv") + F.coalesce(F.col("_wv"), F.lit(0))))
+    r = r.withColumn("_rv", F.when(F.col("_valued") > 0, F.col("_value")))
     thr = F.lit(None).cast("int")
     for t in THRESHOLDS:
         thr = F.when(F.col("running_tons") >= t, F.lit(t)).otherwise(thr)

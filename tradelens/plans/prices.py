@@ -106,10 +106,10 @@ def price_band_check(book: DataFrame, quotes: DataFrame, months: DataFrame) -> D
     """Each day's deal price per item and supply month against that day's quoted band.
 
     The band is the curve on the first day of the supply month as quoted on the order
-    date, read from the monthly curve.
+    date, read from the monthly curve.  Orders without a supply date have no month and no band.
     """
     quoted = quotes.select("item_id", F.col("quote_date").alias("order_date")).distinct()
-    rows = book.join(quoted, ["item_id", "order_date"], "left_semi").where(F.col("supply_date").isNotNull())
+    rows = book.join(quoted, ["item_id", "order_date"], "left_semi")
     g = rows.groupBy("item_id", "order_date", month_start("supply_date").alias("supply_month")).agg(
         ddiv(F.sum("value_usd"), F.sum("tons")).alias("price")
     )

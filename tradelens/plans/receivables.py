@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT, Settings
 from tradelens.functions.numeric import half_away
+from tradelens.operators.groups import tied_groups
 from tradelens.operators.links import norm_text
 from tradelens.operators.rates import currency_kind, to_nis
 from tradelens.operators.running import running
@@ -409,3 +410,19 @@ def account_statement(invoices: DataFrame, payments: DataFrame, settings: Settin
     return rows.select(
         "customer_id", "entry_no", "entry_date", "kind", "doc_id", "line_no", "amount", F.col("balance").cast("decimal(18,4)").alias("balance")
     )
+
+
+def group_exposure(parties: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Debt, credit limit and insurance per group of customers tied by parent links, up or down.
+
+    A parent that is 0, the customer itself or no customer ties nobody.
+    """
+    members = parties.where(norm_text(F.col("kind")) == "customer")
+    ids = members.select(F.col("party_id").alias("_parent"))
+    links = members.join(ids, F.col("parent_id") == F.col("_parent"), "left")
+    groups = tied_groups(links.select(F.col("party_id").alias("id"), F.coalesce("_parent", "party_id").alias("parent_id")))
+    debt = receivables.groupBy("customer_id").agg(F.sum("open_amount").alias("debt"))
+    rows = members.join(groups, F.col("party_id") == F.col("id")).join(debt, F.col("party_id") == F.col("customer_id"), "left")
+    amounts = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,4)").alias(c) for c in ("debt", "credit_limit", "insured_amount")]
+    sums = rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("customers"), *amounts)
+    return sums.withColumn("headroom", (F.col("credit_limit") - F.col("debt")).cast("decimal(18,4)"))

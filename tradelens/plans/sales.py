@@ -123,7 +123,7 @@ def sales_ledger(
         "units",
         "amount_nis",
         "amount_usd",
-        F.lit(False).alias("is_adjustment"),
+        F.coalesce(F.col("price_nis") == 0, F.lit(False)).alias("is_adjustment"),
         "sender_id",
         "receiver_id",
         "action_code",

@@ -33,7 +33,7 @@ WITH r AS (
     SELECT 'invoice' AS source, line_id, invoice_id, delivery_id, customer_id, item_id, issue_date AS doc_date,
            ddate AS delivery_date, line_kind, tons, units, nis AS amount_nis,
            CASE WHEN doc_rate IS NOT NULL AND doc_rate <> 0 THEN nis::DOUBLE / doc_rate ELSE nis::DOUBLE / NULLIF(r.u, 0) END AS amount_usd,
-           false AS is_adjustment, sender_id, receiver_id, action_code, d_price, d_item
+           COALESCE(price_nis = 0, false) AS is_adjustment, sender_id, receiver_id, action_code, d_price, d_item
     FROM inv2 LEFT JOIN r ON r.rate_date = inv2.ddate
 ), od AS (
     SELECT order_id, min(order_date) AS od FROM trade_orders GROUP BY order_id

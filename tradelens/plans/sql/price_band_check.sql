@@ -81,7 +81,7 @@ WITH r AS (
 ), quoted AS (SELECT DISTINCT item_id, quote_date FROM price_quotes),
 g AS (
     SELECT b.item_id, b.order_date, date_trunc('month', b.supply_date)::DATE AS supply_month, sum(b.value_usd)::DOUBLE / NULLIF(sum(b.tons), 0) AS price
-    FROM book b WHERE b.supply_date IS NOT NULL AND EXISTS (SELECT 1 FROM quoted q WHERE q.item_id = b.item_id AND q.quote_date = b.order_date)
+    FROM book b WHERE EXISTS (SELECT 1 FROM quoted q WHERE q.item_id = b.item_id AND q.quote_date = b.order_date)
     GROUP BY ALL
 )
 SELECT g.item_id, g.order_date, g.supply_month, g.price, c.min_price, c.max_price,

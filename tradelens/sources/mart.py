@@ -53,7 +53,7 @@ def publish(df: DataFrame, folder: str, name: str, version: str | None = None) -
     """Write ``df`` as a new complete version of table ``name`` and return it as read back.
 
     Each write goes to its own ``folder/name/version=...`` folder, which must not exist yet,
-    so publishing never deletes anything; the table's current content is its greatest
+    so publishing never deletes anything; the table's current content is its latest complete
     version (``read_published``).  A write stopped part-way leaves only Spark's hidden
     temporary files, which readers skip, and a rerun simply adds a complete version.
     """
@@ -62,11 +62,27 @@ def publish(df: DataFrame, folder: str, name: str, version: str | None = None) -
     return df.sparkSession.read.parquet(path)
 
 
+def complete_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Folders of the versions of a table that were written to the end, oldest first."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(str(f.getPath().getParent()) for f in found or [])
+
+
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current content of a published table: its greatest version."""
-    versions = spark.read.parquet(f"{folder}/{name}")
-    latest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).drop("version")
+    """The current content of a published table: its latest complete version."""
+    return spark.read.parquet(complete_versions(spark, folder, name)[-1])
+
+
+def point_to_latest(spark: SparkSession, folder: str, names: list[str], database: str) -> None:
+    """Let ``database.name`` read the latest complete version of each table in ``folder``.
+
+    The name moves from one version to the next in a single step of the catalog, so a reader sees
+    the whole table before or after a refresh, never both or a part.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{complete_versions(spark, folder, name)[-1]}`")
 
 
 def naive_utc(loaded_at: dt.datetime) -> dt.datetime:

@@ -2,12 +2,13 @@
 
 Deliveries arrive roughly in date order, with late arrivals and repeated rows.  This job
 reads new delivery files as they land (Structured Streaming file source under the
-declared schema), drops repeated deliveries within a watermark, splits each delivery
+declared schema), drops repeated deliveries, splits each delivery
 into its movement legs, prices them at the filled FX rates (a stream-static join to the
 rate table) and keeps tons in, tons out and value per location, item and month.
 
-The aggregate state is one row per (location, item, month), so it grows with the
-calendar and the number of locations and items, not with the deliveries.  Each
+The aggregate state is one row per (location, item, month).  Telling repeated deliveries takes
+the id of every delivery seen, as no delivery is too late to count; on large streams keep the
+state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).  Each
 micro-batch publishes the whole (small) table as a new version, so a restart from the
 checkpoint leaves the same current table as an uninterrupted run.
 """
@@ -25,14 +26,13 @@ from tradelens.sources.mart import new_version, publish
 from tradelens.sources.raw import SCHEMAS, conform, read_raw, schema_of
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, watermark: str = "120 days", max_files: int | None = None) -> DataFrame:
-    """New delivery rows under the declared schema, repeats within the watermark dropped."""
+def delivery_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """New delivery rows under the declared schema, each delivery once however late it or its copies arrive."""
     reader = spark.readStream.schema(schema_of("deliveries"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     raw = conform(reader.parquet(source_dir), SCHEMAS["deliveries"])
-    timed = raw.withColumn("event_time", F.col("delivery_date").cast("timestamp")).withWatermark("event_time", watermark)
-    return timed.dropDuplicatesWithinWatermark(["delivery_id"]).drop("event_time")
+    return raw.dropDuplicates(["delivery_id"])
 
 
 def stock_flow_stream(deliveries: DataFrame, filled_rates: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -49,7 +49,6 @@ def start_stock_flow(
     checkpoint_dir: str,
     settings: Settings = DEFAULT,
     available_now: bool = False,
-    watermark: str = "120 days",
 ) -> StreamingQuery:
     """Start the stream: delivery files in ``source_dir``, FX rates from ``rates_base``.
 
@@ -58,7 +57,7 @@ def start_stock_flow(
     query processes the files present and stops.
     """
     rates = fill_fx_rates(read_raw(spark, rates_base, "fx_rates"))
-    flow = stock_flow_stream(delivery_stream(spark, source_dir, watermark), rates, settings)
+    flow = stock_flow_stream(delivery_stream(spark, source_dir), rates, settings)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch holds the whole table (complete mode) and becomes its next version; one that
