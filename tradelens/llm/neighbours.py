@@ -42,28 +42,33 @@ class Block:
         rest = np.sqrt(np.maximum(self.length**2 - squares, 0))
         self.directions = directions(vectors.shape[1] + 1)
         projected = (np.column_stack([vectors, rest]) @ self.directions).T
-        self.order = np.argsort(projected, axis=1)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1)
+        self.sorted = np.take_along_axis(projected, order, axis=1)
+        # Each vector's place in every sorted array, in the fewest bytes that hold it.
+        self.places = np.argsort(order, axis=1).astype(np.uint16 if len(vectors) < 1 << 16 else np.uint32)
 
     def candidates(self, queries: np.ndarray, k: int):
-        """For each query the vectors that collide with it often enough."""
-        n = len(self.vectors)
+        """For each query its number and the vectors that collide with it often enough."""
+        n, kind = len(self.vectors), self.places.dtype
         enough = min(n, k + int(CHECKED * n))
-        unit = queries / np.sqrt((queries**2).sum(axis=1, keepdims=True))
-        centres = unit * self.length @ self.directions[:-1]
-        for centre in centres:
-            radius = FIRST_RADIUS * self.length
-            while True:
-                outside = []
-                for order, values, at in zip(self.order, self.sorted, centre):
-                    first, last = np.searchsorted(values, (at - radius, at + radius))
-                    outside += [order[:first], order[last:]]
-                misses = np.bincount(np.concatenate(outside), minlength=n)
-                found = np.flatnonzero(misses <= (1 - COLLISIONS) * len(self.order))
+        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        centres = (unit * self.length @ self.directions[:-1]).T
+        waiting, radius = np.arange(len(queries)), FIRST_RADIUS * self.length
+        behind, inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
+        while len(waiting):
+            first, last = (
+                np.array([np.searchsorted(values, at[waiting] + side) for values, at in zip(self.sorted, centres)]) for side in (-radius, radius)
+            )
+            widths, first, wider = (last - first).astype(kind), first.astype(kind), []
+            for i, query in enumerate(waiting):
+                # Places before the window wrap around to large numbers.
+                np.less(np.subtract(self.places, first[:, i, None], out=behind), widths[:, i, None], out=inside)
+                found = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= COLLISIONS * len(self.sorted))
                 if len(found) >= enough:
-                    yield found
-                    break
-                radius *= WIDER
+                    yield query, found
+                else:
+                    wider.append(query)
+            waiting, radius = np.array(wider, dtype=int), radius * WIDER
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -98,9 +103,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = 81
         if len(stored) and len(asked):
             ids, data = stored["vec_id"].to_numpy(), Block(np.stack(stored["embedding"].to_numpy()))
             points = np.stack(asked["embedding"].to_numpy())
-            for query_id, query, found in zip(asked["vec_id"], points, data.candidates(points, k + 1)):
-                found = found[ids[found] != query_id]
-                scores = (data.vectors[found] * query).sum(axis=1)
+            asked_ids = asked["vec_id"].to_numpy()
+            for i, found in data.candidates(points, k + 1):
+                query_id, found = asked_ids[i], found[ids[found] != asked_ids[i]]
+                scores = (data.vectors[found] * points[i]).sum(axis=1)
                 best = np.lexsort((ids[found], -scores))[:k]
                 out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": scores[best]}))
         return pd.concat(out)
