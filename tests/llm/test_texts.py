@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -282,3 +284,35 @@ def test_operators_on_empty_tables(spark):
         bpe.decode(bpe.encode(none, path), path),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_log_weights_by_the_formula(spark):
+    rows = [r for r in corpus(6, 80)]
+    labels = spark.createDataFrame([(r[0], int(r[0] % 3 > 0), 0) for r in rows], "doc_id long, quality int, toxic int")
+    # Labels that fit the models, as against those that set the limit.
+    fitted = {r.doc_id for r in labels.where("pmod(xxhash64(doc_id, 0), 2) = 0 and quality = 1").collect()}
+    grams = {r[0]: quality.grams(r[1] or "").tolist() for r in rows}
+    corpus_counts = Counter(g for found in grams.values() for g in found)
+    target = Counter(g for d in fitted for g in grams[d])
+    total, prior = corpus_counts.total(), quality.PRIOR * len(corpus_counts)
+
+    def log_weight(found):
+        share = {g: corpus_counts[g] / total for g in found}
+        ratios = [np.log((target[g] + prior * share[g]) / (target.total() + prior) / share[g]) for g in found]
+        return quality.LENGTH * sum(ratios) / (len(found) + quality.UNDECIDED)
+
+    got = {r.doc_id: r.log_weight for r in quality.good_documents(documents(spark, rows), labels).collect()}
+    assert got and all(abs(w - log_weight(grams[d])) < 1e-3 for d, w in got.items())
+
+
+def test_caches_are_dropped_when_idle(monkeypatch):
+    from tradelens.llm import staging
+
+    monkeypatch.setattr(staging, "IDLE", 0.2)
+    made = []
+    for wait in (0, 0, 1, 0):
+        with staging.per_process("made-up key", lambda: made.append(1) or object()):
+            assert not gc.isenabled()
+        assert gc.isenabled()
+        time.sleep(wait)
+    assert len(made) == 2

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tradelens.llm.staging import per_process, staged
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 220_000
 LINE = 64  # words that are encoded as one text
 #: A blank that no visible character leads, or that none follows.
 UNEVEN = regex.compile(r"^ | (?:[\s\x1c-\x1f]|$)")
@@ -158,13 +158,13 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: str) -> DataFrame:
         b_file = f.read()
 
     def aligned(batches):
-        aligner = per_process(("aligner", byte_level_json, piece_model), lambda: TextAligner(ByteLevel(a_file), Pieces(b_file)))
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 128):
-                piece = batch.slice(lo, 128)
-                rows = zip(*map(aligner.align, piece.column(1).to_pylist()))
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([piece.column(0), *map(pa.array, rows, types)], names=COLUMNS)
+        with per_process(("aligner", byte_level_json, piece_model), lambda: TextAligner(ByteLevel(a_file), Pieces(b_file))) as aligner:
+            for batch in batches:
+                for lo in range(0, batch.num_rows, 128):
+                    piece = batch.slice(lo, 128)
+                    rows = zip(*map(aligner.align, piece.column(1).to_pylist()))
+                    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([piece.column(0), *map(pa.array, rows, types)], names=COLUMNS)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(aligned, "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")

@@ -180,12 +180,12 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     ranks = read_ranks(ranks_file)
 
     def encoded(batches):
-        encoder = per_process(("text encoder", ranks_file), lambda: TextEncoder(ranks))
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 512):
-                piece = batch.slice(lo, 512)
-                ids = [np.frombuffer(encoder.encode(t), encoder.dtype).astype("<u4").tobytes() for t in piece.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        with per_process(("text encoder", ranks_file), lambda: TextEncoder(ranks)) as encoder:
+            for batch in batches:
+                for lo in range(0, batch.num_rows, 512):
+                    piece = batch.slice(lo, 512)
+                    ids = [np.frombuffer(encoder.encode(t), encoder.dtype).astype("<u4").tobytes() for t in piece.column(1).to_pylist()]
+                    yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(encoded, "doc_id long, ids binary")

@@ -21,6 +21,7 @@ from tradelens.llm.staging import staged
 BUCKET_BITS = 18  # of the hashed n-grams
 PRIOR = 1  # grams per bucket in use that the target model takes from the corpus
 LENGTH = 100  # grams of the document to which log weights are scaled
+UNDECIDED = 10  # grams that every document has besides its own, as likely under both models
 LABELLED = 50_000  # labelled documents to fit on, about; the corpus model covers every document
 BINS = 64  # per unit of the noisy log weight, in which the sample's limit is found
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -68,12 +69,15 @@ def fit(docs: DataFrame, good: DataFrame) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """doc_id and log_weight: the mean log ratio of a document's grams, times LENGTH; 0 without grams."""
+    """doc_id and log_weight: the mean log ratio of a document's grams, times LENGTH; 0 without grams.
+
+    The UNDECIDED grams keep one rare word from deciding on a text of a few.
+    """
 
     def scored(batches):
         for batch in batches:
             found = (grams(x.as_py()) for x in batch.column(1))
-            weights = np.array([LENGTH * ratios[g].mean(dtype=float) if len(g) else 0.0 for g in found])
+            weights = np.array([LENGTH * ratios[g].sum(dtype=float) / (len(g) + UNDECIDED) for g in found])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights)], names=["doc_id", "log_weight"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, log_weight double")

@@ -138,7 +138,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     end = np.array([end_id], dtype=dtype).tobytes()
 
     def blocks(batches):
-        encode = per_process(("word encoder", tokenizer_file), lambda: word_encoder(tokenizer_json, dtype))
+        with per_process(("word encoder", tokenizer_file), lambda: word_encoder(tokenizer_json, dtype)) as encode:
+            yield from packed(batches, encode)
+
+    def packed(batches, encode):
         shard, start = TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
 
