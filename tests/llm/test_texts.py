@@ -160,6 +160,18 @@ def test_token_store_round_trip(spark):
     assert zlib.crc32(b"") == 0
 
 
+def test_single_documents_of_a_token_store(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [*corpus(), (None, "no id", None, ""), (50, "same id", None, ""), (50, "same id again", None, "")]
+    folder = fresh_folder(spark, "test-tokens")
+    token_store.write_tokens(documents(spark, rows), folder, path, end_id=2, block_tokens=500)
+    wanted = spark.createDataFrame([(-7,), (50,), (50,), (20,), (10**9,), (None,)], "doc_id long")
+    got = sorted(tuple(r) for r in token_store.read_documents(spark, folder, wanted).collect())
+    every = token_store.read_tokens(spark, folder).where("doc_id in (-7, 50, 20)").select("doc_id", "ids")
+    assert got == sorted(tuple(r) for r in every.collect()) and len(got) >= 4
+    assert token_store.read_documents(spark, folder, wanted.limit(0)).count() == 0
+
+
 def test_elias_fano_access():
     rng = np.random.default_rng(2)
     for n, top in ((0, 1), (1, 1), (1, 10**9), (1000, 3), (1000, 10**7), (700, 700)):
@@ -255,8 +267,52 @@ def test_syncmer_fingerprints(spark):
 def test_anchors_outlive_edits_elsewhere(spark):
     text = " ".join(f"w{i}" for i in range(60))
     df = spark.createDataFrame([(text,), ("new words here " + text,)], "text string")
-    a, b = (set(re.findall(".{16}", r.print)) for r in syncmers.with_fingerprint(df, "text", "print").collect())
-    assert a and a <= b
+    a, b = (r.anchors for r in syncmers.with_anchors(df, "text", "anchors").collect())
+    assert a and b[-len(a) :] == a
+
+
+def test_likeness_counts_anchors_at_matching_places(spark):
+    rng = random.Random(4)
+    rows = [([], []), ([1], []), ([-5], [-5]), ([-(2**31), 2**31 - 1, 0], [2**31 - 1, 7, -(2**31)])]
+    for n in (3, 10, 40, 200):
+        whole = [rng.randrange(-n, n) for _ in range(n)]
+        other = [rng.randrange(-n, n) for _ in range(n)]
+        rows += [(whole, whole[n // 2 :] + whole[: n // 2]), (whole, other + whole), (whole[: n // 2] + other, whole), (whole, other)]
+
+    def expected(a, b):
+        if a == b or not a or not b:
+            return float(a == b)
+        moved = [b.index(h) - a.index(h) for h in set(a) & set(b)]
+        slack = 2 + max(len(a), len(b)) // syncmers.SLACK
+        return max((sum(lo <= m <= lo + slack for m in moved) for lo in moved), default=0) / len(set(a) | set(b))
+
+    df = spark.createDataFrame(rows, "a array<int>, b array<int>").select("a", "b", syncmers.likeness("a", "b").alias("like"))
+    for a, b, like in df.collect():
+        assert like == pytest.approx(expected(a, b))
+
+
+def test_passages_in_another_order_are_no_match(spark):
+    first, second = (" ".join(f"{letter}{i}" for i in range(200)) for letter in "ab")
+    df = spark.createDataFrame([(f"{first} {second}", f"{second} {first}", f"new {first} {second}")], "text string, swapped string, longer string")
+    for name in df.columns:
+        df = syncmers.with_anchors(df, name, name)
+    swapped, longer = df.select(syncmers.likeness("text", "swapped"), syncmers.likeness("text", "longer")).first()
+    assert swapped < 0.55 and longer > 0.95
+
+
+def test_each_text_meets_the_next_one(spark):
+    rng = random.Random(8)
+    # Made-up rows, most of which lack a doc_id or share one.
+    ids = [None] * 150 + [7] * 150 + list(range(-50, 50))
+    rows = [(d, sentence(rng, rng.randrange(1, 12)), None, "") for d in ids] + [(3, None, None, ""), (10**12, "", None, "")]
+    texts = [(-(2**63) if r[0] is None else r[0], r[1] or "") for r in rows]
+    signed = lambda text: (xxhash.xxh64(text.encode(), seed=42).intdigest() + 2**63) % 2**64 - 2**63
+    texts.sort(key=lambda r: (r[0], signed(r[1])), reverse=True)
+    want = Counter()
+    for (_, text), (_, after) in zip(texts, texts[1:] + texts[:1]):
+        half = len(text) // 2
+        want[hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()] += 1
+    assert Counter(r.edited_sha256 for r in syncmers.edit_likeness(documents(spark, rows)).collect()) == want
 
 
 def test_classifier_on_held_out_labels(spark):

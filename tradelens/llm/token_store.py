@@ -205,3 +205,29 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return blocks.select(
         (F.col("store_start") + F.col("shard_start")).alias("start"), "width", "doc_ids", "ids", "bounds"
     ).mapInArrow(documents, "doc_id long, start long, ids binary")
+
+
+def read_documents(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """The token ids of single documents: doc_id and ids, for each stored document whose doc_id is in ``wanted``.
+
+    Ids are as ``read_tokens`` gives them.  Their places in a block come from its boundaries by
+    random access, so neither the other boundaries nor the other ids are decoded.  A doc_id
+    stored several times gives as many rows; one that isn't stored, or null, gives none.
+    """
+    store = spark.read.schema(STORE_SCHEMA).parquet(folder)
+    # Reads the document ids only; a list is no longer than its block's.
+    places = store.select("shard", "shard_start", F.posexplode("doc_ids").alias("place", "doc_id"))
+    found = places.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    found = found.groupBy("shard", "shard_start").agg(F.collect_list("place").alias("places"))
+
+    def documents(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                bounds, width = EliasFano.frombytes(row["bounds"]), row["width"]
+                for i in row["places"]:
+                    start = bounds.select(i - 1) if i else 0
+                    ids = np.frombuffer(row["ids"], f"<u{width}", bounds.select(i) - start, start * width)
+                    yield pa.RecordBatch.from_pydict({"doc_id": [row["doc_ids"][i]], "ids": [ids.astype("<u4").tobytes()]})
+
+    blocks = store.join(found, ["shard", "shard_start"])
+    return blocks.select("width", "doc_ids", "ids", "bounds", "places").mapInArrow(documents, "doc_id long, ids binary")
