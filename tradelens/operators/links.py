@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT, Settings
 from tradelens.functions.dates import month_index
+from tradelens.operators.lookup import broadcast_if_short, join_spread
 
 
 def norm_text(c: Column) -> Column:
@@ -36,16 +37,14 @@ def classify_deliveries(deliveries: DataFrame, parties: DataFrame) -> DataFrame:
     receiver's activity; a null activity or an unknown receiver gives no label.  The
     transaction type is the sender's activity when the sender is a warehouse, else Swap.
     """
-    recv = parties.select(F.col("party_id").alias("_r_id"), norm_text(F.col("activity")).alias("_r_act"))
-    send = parties.select(
-        F.col("party_id").alias("_s_id"),
-        F.col("activity").alias("_s_act"),
-        (norm_text(F.col("kind")) == "warehouse").alias("_s_wh"),
-    )
-    d = deliveries.join(recv, F.col("receiver_id") == F.col("_r_id"), "left").join(
-        send, F.col("sender_id") == F.col("_s_id"), "left"
-    )
     price = F.col("price")
+    unpriced = price.isNull() | (price == 0)
+    recv = parties.select(F.col("party_id").alias("_r_id"), norm_text(F.col("activity")).alias("_r_act"))
+    warehouses = parties.where(norm_text(F.col("kind")) == "warehouse")
+    send = broadcast_if_short(warehouses.select(F.col("party_id").alias("_s_id"), F.col("activity").alias("_s_act")))
+    d = deliveries.join(send, F.col("sender_id") == F.col("_s_id"), "left")
+    # Most deliveries have a price and need no receiver.
+    d = join_spread(d, recv, F.when(unpriced, F.col("receiver_id")), "_r_id", spread="delivery_id")
     act = F.col("_r_act")
     adjustment = (
         F.when(act.isNull(), F.lit(None).cast("string"))
@@ -53,8 +52,8 @@ def classify_deliveries(deliveries: DataFrame, parties: DataFrame) -> DataFrame:
         .when(act == "storage", F.lit("Storage"))
         .otherwise(F.lit("Swap"))
     )
-    kind = F.when(price > 0, F.lit("Sales")).when(price.isNull() | (price == 0), adjustment)
-    ttype = F.when(F.coalesce(F.col("_s_wh"), F.lit(False)), F.col("_s_act")).otherwise(F.lit("Swap"))
+    kind = F.when(price > 0, F.lit("Sales")).when(unpriced, adjustment)
+    ttype = F.when(F.col("_s_id").isNotNull(), F.col("_s_act")).otherwise(F.lit("Swap"))
     return d.select(*deliveries.columns, kind.alias("kind"), ttype.alias("transaction_type"))
 
 

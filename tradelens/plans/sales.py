@@ -15,6 +15,7 @@ from tradelens.config import DEFAULT, Settings
 from tradelens.functions.dates import month_start, parse_packed_date
 from tradelens.functions.numeric import ddiv, safe_div
 from tradelens.operators.links import classify_deliveries, live_lines, norm_text, uninvoiced_deliveries
+from tradelens.operators.lookup import broadcast_if_short, join_spread
 from tradelens.operators.rates import convert_values, with_rates
 from tradelens.sources.raw import shape
 
@@ -62,7 +63,7 @@ def warehouse_ids(parties: DataFrame) -> DataFrame:
 
 
 def _with_warehouse_flag(df: DataFrame, parties: DataFrame, sender_col: str) -> DataFrame:
-    wh = warehouse_ids(parties)
+    wh = broadcast_if_short(warehouse_ids(parties))
     out = df.join(wh, F.col(sender_col) == F.col("_wh_id"), "left")
     return out.withColumn("is_warehouse", F.col("_wh_id").isNotNull()).drop("_wh_id")
 
@@ -81,7 +82,7 @@ def sales_ledger(
     ``waiting`` may pass the uninvoiced deliveries already computed.
     """
     dcols = deliveries.select(
-        "delivery_id",
+        F.col("delivery_id").alias("d_delivery_id"),
         F.col("item_id").alias("d_item_id"),
         F.col("sender_id").alias("sender_id"),
         F.col("receiver_id").alias("receiver_id"),
@@ -89,7 +90,8 @@ def sales_ledger(
         F.col("price").alias("d_price"),
         F.col("delivery_date").alias("d_date"),
     )
-    lines = normalize_dates(live_lines(invoice_lines)).join(dcols, "delivery_id", "left")
+    # Charges name no delivery.
+    lines = join_spread(normalize_dates(live_lines(invoice_lines)), dcols, F.col("delivery_id"), "d_delivery_id", spread="line_id")
     kind = (
         F.when(F.col("item_id") == 0, F.lit("Charge"))
         .when(F.col("item_id") == F.col("d_item_id"), F.lit("Item"))
