@@ -131,6 +131,13 @@ def test_mix_takes_rows_without_an_id_of_their_own(spark):
     assert Counter(map(tuple, mixing.repeated_by_mix(docs).collect())) == Counter(rows)
 
 
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    distinct = spark.createDataFrame([(0, 1), (7, 2), (1 << 40, 3), (15, 4)], "fingerprint long, node long")
+    pairs = simhash.close_pairs(distinct)
+    assert {frozenset(r) for r in pairs.collect()} == {frozenset(p) for p in ((1, 2), (1, 3), (2, 4))}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_golay_keys_meet_for_every_close_pair():
     rng, table = np.random.default_rng(3), simhash.nearest_codewords()
     a = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
