@@ -51,6 +51,11 @@ def test_filters_reach_the_scan(spark, data_dir):
     assert "status" in pushed and "purchase_type_code" in pushed, scans[0]
 
 
+def test_gross_profit_computes_the_ledger_once(spark, data_dir):
+    plan = physical_plan(jobs.gross_profit(spark, f"{data_dir}/sf0.001"))
+    assert "invoice_lines.parquet" not in plan
+
+
 def test_refresh_mart_is_repeatable(spark, data_dir):
     import datetime as dt
 
