@@ -15,6 +15,7 @@ from tradelens.operators import rates as R
 from tradelens.operators import versions as V
 from tradelens.plans import customers as CU
 from tradelens.plans import dims as DM
+from tradelens.plans import distinct as DC
 from tradelens.plans import documents as DO
 from tradelens.plans import gain as G
 from tradelens.plans import inventory as INV
@@ -566,6 +567,19 @@ def test_gain_of_a_delivery_sold_on_two_days_counts_once(spark):
     assert got == {10: 70.0, 20: 10.0, 30: 6.0}
 
 
+def test_distinct_counts_hold_ids_far_apart_in_short_rows(spark):
+    ids = [-(1 << 62), -65, -64, -1, 0, 63, 64, 127, 1 << 40, (1 << 63) - 1]
+    book = [(i, n % 3, 1 + n % 2, day("2026-01-05" if n < 6 else "2026-02-05")) for n, i in enumerate(ids * 2)]
+    book = spark.createDataFrame(book, "order_id bigint, receiver_id bigint, item_id bigint, order_date date")
+    products = spark.createDataFrame([(1, "A"), (2, "B")], "item_id bigint, group_name string")
+    sets = DC.monthly_sets(book, products)
+    assert sets.schema["ids"].dataType.simpleString() == "bigint"
+    counted = DC.counts(sets)
+    assert "SortAggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert rows(counted.where("period = 'all' and level = 0"), *DC.MEASURES) == [(10, 3, 2, 2)]
+    assert rows(counted.where("period = 'month' and level = 0"), "orders", order=["period_start"]) == [(6,), (10,)]
+
+
 def test_price_band_keeps_orders_without_supply_date(spark):
     book = spark.createDataFrame(
         [(5, day("2026-03-02"), day("2026-04-09"), 1000.0, 10.0), (5, day("2026-03-02"), None, 600.0, 2.0), (5, day("2026-03-03"), None, 1.0, 1.0)],

@@ -2,7 +2,8 @@
 
 Distinct counts don't add up, but sets do.  Each month's ids become bitmaps, one bit per id, which
 orders are read for once.  Longer periods and wider levels combine bitmaps of shorter and narrower
-ones, so they need neither the orders nor another count.
+ones, so they need neither the orders nor another count.  A bitmap is one long: ids far apart take
+a short row each, where longer bitmaps would be nearly empty and fill the memory of a task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SET = ["measure", "bucket"]
 def monthly_sets(book: DataFrame, products: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Bitmaps of the ids that each item's orders have in each month: month, group_name, item_id, measure, bucket, ids.
 
-    A bitmap holds the ids of one bucket, a range of 32,768 of them.
+    A bitmap holds the ids of one bucket, a range of 64 of them.
     """
     groups = products.select("item_id", "group_name")
     # Products are a fixed list.
@@ -38,13 +39,13 @@ def monthly_sets(book: DataFrame, products: DataFrame, settings: Settings = DEFA
         "item_id",
         F.inline(named),
     ).where("id is not null")
-    found = rows.groupBy("period_start", *MEMBER, "measure", F.bitmap_bucket_number("id").alias("bucket"))
-    return found.agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("ids"))
+    found = rows.groupBy("period_start", *MEMBER, "measure", F.shiftright("id", 6).alias("bucket"))
+    return found.agg(F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))")).alias("ids"))
 
 
 def combined(sets: DataFrame, *keys) -> DataFrame:
     """Bitmaps per ``keys``, each the union of those it covers."""
-    return sets.groupBy(*keys, *SET).agg(F.bitmap_or_agg("ids").alias("ids"))
+    return sets.groupBy(*keys, *SET).agg(F.bit_or("ids").alias("ids"))
 
 
 def counts(sets: DataFrame) -> DataFrame:
@@ -64,5 +65,5 @@ def counts(sets: DataFrame) -> DataFrame:
                 narrower = combined(narrower, "period_start", *MEMBER[:level])
             found.append(narrower.select(F.lit(period).alias("period"), F.lit(level).alias("level"), "*"))
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-    sums = [F.coalesce(F.sum(F.when(F.col("measure") == m, F.bitmap_count("ids"))), F.lit(0)).cast("bigint").alias(m) for m in MEASURES]
+    sums = [F.coalesce(F.sum(F.when(F.col("measure") == m, F.bit_count("ids"))), F.lit(0)).cast("bigint").alias(m) for m in MEASURES]
     return rows.groupBy("period", "period_start", "level", *MEMBER).agg(*sums)
