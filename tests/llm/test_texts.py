@@ -138,6 +138,13 @@ def test_keys_of_fingerprints_are_never_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_parts_of_mixed_documents_are_never_broadcast(spark):
+    pieces = mixing.mix(documents(spark, corpus(1))).pieces
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+Join) \[source_no#\w+, block#\w+\]", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_golay_keys_meet_for_every_close_pair():
     rng, table = np.random.default_rng(3), simhash.nearest_codewords()
     a = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
