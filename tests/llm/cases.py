@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections.abc import Callable
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 WORDS = "grain feed barley maize wheat corn soy meal ship port dock silo truck the of and to in".split()
 ODD_TEXTS = [None, "", " ", "\n\t", "one", "one two", "é ü 漢字 🙂", "a\x0bb\x0cc d", "İ, क़, Ω. K.", "x" * 900, "ab " * 500, "  two  blanks \n", "don't 123!?"]
@@ -39,3 +43,16 @@ def corpus(seed: int = 1, n: int = 60) -> list[tuple]:
 def documents(spark, rows):
     # The last column has the name of a result column on purpose.
     return spark.createDataFrame(rows, "doc_id long, text string, source string, taken string").repartition(3)
+
+
+def started(work: Callable[[], object]) -> int:
+    threads = lambda: len(os.listdir("/proc/self/task"))
+    before = threads()
+    work()
+    return threads() - before
+
+
+def threads_started(work: Callable[[], object]) -> int:
+    """How many threads ``work`` leaves running in a new process."""
+    with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as process:
+        return process.submit(started, work).result()

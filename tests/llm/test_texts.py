@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
-from tests.llm.cases import corpus, documents, sentence
+from tests.llm.cases import corpus, documents, sentence, threads_started
 from tokenizers import Tokenizer
 
 from tradelens.llm import bpe, mixing, phrases, quality, simhash, substrings, syncmers, token_store
@@ -174,6 +174,17 @@ def test_token_store_round_trip(spark):
     assert zlib.crc32(b"") == 0
 
 
+def encode_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encode = token_store.word_encoder(f.read(), "<u2")
+    for _, text, *_ in corpus():
+        encode((text or "").split(" "))
+
+
+def test_words_are_encoded_on_the_thread_of_the_task():
+    assert threads_started(encode_words) == 0
+
+
 def test_single_documents_of_a_token_store(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [*corpus(), (None, "no id", None, ""), (50, "same id", None, ""), (50, "same id again", None, "")]
