@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-from tests.llm.cases import corpus, documents
+from tests.llm.cases import corpus, documents, threads_started
 
 from tradelens.llm import alignment
 
@@ -66,6 +66,16 @@ def test_dropped_words_are_aligned_again():
         assert small.align(text or "") == large.align(text or "")
 
 
+def align_texts():
+    aligner = alignment.TextAligner(*tokenizers())
+    for _, text, *_ in corpus(1):
+        aligner.align(text or "")
+
+
+def test_texts_are_aligned_on_the_thread_of_the_task():
+    assert threads_started(align_texts) == 0
+
+
 def test_no_documents(spark):
     rows = alignment.with_link_counts(alignment.align(documents(spark, []), *FILES), *FILES)
     assert rows.collect() == [] and rows.columns[-3:] == ["n_links", "n_best", "count_sum"]
