@@ -221,6 +221,22 @@ def test_transducer_encodes_like_the_library(spark):
         assert row.text == texts[row.doc_id]
 
 
+def test_new_words_are_encoded_side_by_side():
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(3)
+    # Made-up words of word parts, none of them twice.
+    words = [*{" " + "".join(rng.choices(["ing", "th", "er", "é", "st", "o", "漢", "ation"], k=rng.randrange(1, 9))) for _ in range(20_000)}]
+    transducer = bpe.Transducer(ranks)
+    ids, stops = transducer.encode([w.encode() for w in words])
+    assert [ids[a:b].tolist() for a, b in zip([0, *stops], stops)] == [library.encode_ordinary(w) for w in words]
+    # Python's own steps per word are what takes long: none but for pairs of tokens not judged before.
+    judged, judge = [], transducer.neighbours
+    transducer.neighbours = lambda *pair: judged.append(pair) or judge(*pair)
+    again, _ = transducer.encode([w.encode() for w in words])
+    assert again.tolist() == ids.tolist() and len(judged) < len(words) / 20
+
+
 def test_decoder_waits_for_whole_characters():
     stream = bpe.StreamDecoder(["é".encode()[:1], "é".encode()[1:], b"x"])
     assert [stream.feed([0]), stream.feed([1, 2]), stream.feed([0]), stream.feed([], final=True)] == ["", "éx", "", "�"]
