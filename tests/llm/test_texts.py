@@ -174,6 +174,21 @@ def test_token_store_round_trip(spark):
     assert zlib.crc32(b"") == 0
 
 
+def test_words_of_all_alphabets_get_the_ids_of_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encode, library = token_store.word_encoder(text := f.read(), "<u2"), Tokenizer.from_str(text)
+    asked, ids_of = [], encode.encode
+    encode.encode = lambda words: asked.extend(words) or ids_of(words)
+    encode("Été ÉTÉ, été. Été,".split())
+    assert asked == ["été"]
+    rng = random.Random(3)
+    letters = [c for c in map(chr, [*range(33, 0x600), *range(0x1E00, 0x2040), 0x2126, 0x212A, 0x4E00]) if not c.isspace()]
+    for _ in range(4000):
+        # Made-up words, some with loose accents.
+        words = ["".join(rng.choices(letters, k=rng.randrange(1, 5))) + rng.choice(["", ",", ".", "a", "A."]) for _ in range(5)]
+        assert np.frombuffer(encode(words), "<u2").tolist() == library.encode(" ".join(words), add_special_tokens=False).ids
+
+
 def encode_words():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         encode = token_store.word_encoder(f.read(), "<u2")
